@@ -17,7 +17,10 @@ from pitwall.functions import fingerprint
 from pitwall.schemas import ADDED, KEY, PAYLOAD
 
 CONTENT = KEY + PAYLOAD + ADDED
-VERSION_ORDER = F.struct("fetched_at", "delivery_id")
+
+
+def _version_order():
+    return F.struct("fetched_at", "delivery_id")
 
 
 def copies(delivered: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -31,7 +34,7 @@ def copies(delivered: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 def newest_copy_ids(copy_rows: DataFrame) -> DataFrame:
     """Per KEY: the newest copy's delivery_id, fetched_at, n_rows and the number of copies."""
-    newest = F.max_by(F.struct("delivery_id", "fetched_at", "n_rows"), VERSION_ORDER)
+    newest = F.max_by(F.struct("delivery_id", "fetched_at", "n_rows"), _version_order())
     return copy_rows.groupBy(*KEY).agg(newest.alias("c"), F.count(F.lit(1)).alias("n_copies")).select(
         *KEY, "c.delivery_id", "c.fetched_at", "c.n_rows", "n_copies")
 
@@ -169,3 +172,82 @@ def change_diff(delivered: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
     return joined.select(*KEY, "driver_id", "delivery_id", "prev_delivery_id", change.alias("change")).where(
         F.col("change").isNotNull())
+
+
+# Reference SQL (DuckDB dialect) for the landing-zone reports.
+_SQL_NEWEST = """
+copies AS (SELECT r.series_id, r.season, r.round_no, r.mode_code, r.delivery_id, d.fetched_at, count(*) AS n_rows
+           FROM delivered_results r JOIN deliveries d USING (delivery_id) {where} GROUP BY ALL),
+newest AS (SELECT *, count(*) OVER (PARTITION BY series_id, season, round_no, mode_code) AS n_copies FROM copies
+           QUALIFY row_number() OVER (PARTITION BY series_id, season, round_no, mode_code
+                                      ORDER BY fetched_at DESC, delivery_id DESC) = 1)
+"""
+
+LATEST_DELIVERY_PER_SESSION_SQL = "WITH " + _SQL_NEWEST.format(where="") + """
+SELECT series_id, season, round_no, mode_code, delivery_id, fetched_at, n_rows, n_copies FROM newest"""
+
+LAKE_SNAPSHOT_AS_OF_SQL = "WITH " + _SQL_NEWEST.format(
+    where="WHERE d.written_at <= TIMESTAMPTZ '2024-07-01 00:00:00+00'") + """
+SELECT r.* EXCLUDE (written_at) FROM delivered_results r
+SEMI JOIN newest n USING (series_id, season, round_no, mode_code, delivery_id)"""
+
+DELIVERY_MANIFEST_CHECK_SQL = """
+WITH a AS (SELECT r.delivery_id, count(*) AS actual_rows,
+                  count(DISTINCT (r.series_id, r.season, r.round_no, r.mode_code)) AS actual_sessions,
+                  count(*) FILTER (WHERE NOT (r.series_id = d.series_id AND r.season = d.season
+                                              AND list_contains(d.requested_modes, r.mode_code))) AS foreign_rows
+           FROM delivered_results r LEFT JOIN deliveries d USING (delivery_id) GROUP BY r.delivery_id)
+SELECT coalesce(d.delivery_id, a.delivery_id) AS delivery_id, d.declared_rows,
+       CAST(coalesce(a.actual_rows, 0) AS BIGINT) AS actual_rows, d.declared_sessions,
+       CAST(coalesce(a.actual_sessions, 0) AS BIGINT) AS actual_sessions,
+       CAST(coalesce(a.foreign_rows, 0) AS BIGINT) AS foreign_rows,
+       coalesce(coalesce(a.actual_rows, 0) = d.declared_rows
+                AND coalesce(a.actual_sessions, 0) = d.declared_sessions, false) AS complete
+FROM deliveries d FULL JOIN a USING (delivery_id)"""
+
+DELIVERY_LANDING_INGEST_SQL = "WITH chk AS (" + DELIVERY_MANIFEST_CHECK_SQL + """)
+SELECT r.*, d.fetched_at FROM delivered_results r JOIN deliveries d USING (delivery_id)
+SEMI JOIN (SELECT delivery_id FROM chk WHERE complete AND foreign_rows = 0) USING (delivery_id)"""
+
+_SQL_DELIVERED_COLUMNS = ", ".join(["delivery_id", "written_at", *CONTENT])
+
+DELIVERY_REPEAT_ROWS_SQL = f"""
+SELECT delivery_id, series_id, season, round_no, mode_code, driver_id, count(*) AS copies
+FROM delivered_results GROUP BY {_SQL_DELIVERED_COLUMNS} HAVING count(*) > 1"""
+
+DUPLICATE_DELIVERIES_SQL = f"""
+WITH c AS (SELECT d.series_id AS m_series, d.season AS m_season, d.fetched_at AS m_fetched,
+                  r.delivery_id, list_sort(list(CAST(row({", ".join("r." + c for c in CONTENT)}) AS VARCHAR)))
+                  AS content
+           FROM delivered_results r JOIN deliveries d USING (delivery_id) GROUP BY ALL)
+SELECT delivery_id, min(delivery_id) OVER (PARTITION BY m_series, m_season, m_fetched, content) AS duplicate_of
+FROM c QUALIFY delivery_id > duplicate_of"""
+
+LATE_DELIVERIES_SQL = """
+SELECT delivery_id, series_id, season, fetched_at, written_at, newer_fetched_at FROM (
+  SELECT *, max(fetched_at) OVER (PARTITION BY series_id, season ORDER BY delivery_id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newer_fetched_at
+  FROM deliveries) WHERE newer_fetched_at > fetched_at"""
+
+SESSION_CHANGE_DIFF_SQL = """
+WITH c AS (SELECT DISTINCT r.series_id, r.season, r.round_no, r.mode_code, r.delivery_id, d.fetched_at
+           FROM delivered_results r JOIN deliveries d USING (delivery_id)),
+     p AS (SELECT * FROM (SELECT *, lag(delivery_id) OVER (PARTITION BY series_id, season, round_no, mode_code
+                                                           ORDER BY fetched_at, delivery_id) AS prev_delivery_id
+                          FROM c) WHERE prev_delivery_id IS NOT NULL),
+     r AS (SELECT DISTINCT delivery_id, series_id, season, round_no, mode_code, driver_id,
+                  (driver_number, broadcast_name, abbreviation, team_name, team_color, team_id, first_name,
+                   last_name, full_name, headshot_url, country_code, position, classified_position, grid_position,
+                   q1_ns, q2_ns, q3_ns, time_ns, status, points) AS v
+           FROM delivered_results),
+     n AS (SELECT p.*, r.driver_id, r.v FROM p JOIN r USING (series_id, season, round_no, mode_code, delivery_id)),
+     o AS (SELECT p.*, r.driver_id, r.v FROM p JOIN r ON p.series_id = r.series_id AND p.season = r.season
+             AND p.round_no = r.round_no AND p.mode_code = r.mode_code AND p.prev_delivery_id = r.delivery_id)
+SELECT coalesce(n.series_id, o.series_id) AS series_id, coalesce(n.season, o.season) AS season,
+       coalesce(n.round_no, o.round_no) AS round_no, coalesce(n.mode_code, o.mode_code) AS mode_code,
+       coalesce(n.driver_id, o.driver_id) AS driver_id, coalesce(n.delivery_id, o.delivery_id) AS delivery_id,
+       coalesce(n.prev_delivery_id, o.prev_delivery_id) AS prev_delivery_id,
+       CASE WHEN o.v IS NULL THEN 'added' WHEN n.v IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM n FULL JOIN o ON n.series_id = o.series_id AND n.season = o.season AND n.round_no = o.round_no
+     AND n.mode_code = o.mode_code AND n.delivery_id = o.delivery_id AND n.driver_id = o.driver_id
+WHERE n.v IS NULL OR o.v IS NULL OR n.v IS DISTINCT FROM o.v"""

@@ -94,3 +94,74 @@ def lake_inventory(lake: DataFrame, series: DataFrame) -> DataFrame:
     return per_key.join(roots, "series_id", "left").select(
         *KEY, F.col("n_rows").cast("bigint"), "n_distinct", "source_file", "published_at",
         naming.lake_target_path("lake_root", "source_file").alias("target_path"))
+
+
+# Reference SQL (DuckDB dialect) for the checks.
+ORPHAN_RESULTS_QUARANTINE_SQL = """
+SELECT u.*, 'unscheduled_session' AS reason FROM upstream_results u
+ANTI JOIN race_sessions s USING (series_id, season, round_no, mode_code)"""
+
+CALENDAR_KEY_CONFLICTS_SQL = """
+SELECT 'session' AS kind, series_id, season, round_no, mode_code, count(*) AS n_rows,
+       max(session_id) AS newest_id, list_sort(list(session_id)) AS ids
+FROM race_sessions GROUP BY series_id, season, round_no, mode_code HAVING count(*) > 1
+UNION ALL
+SELECT 'event', series_id, season, round_no, CAST(NULL AS VARCHAR), count(*), max(event_id),
+       list_sort(list(event_id))
+FROM race_events GROUP BY series_id, season, round_no HAVING count(*) > 1"""
+
+YEAR_DATE_MISMATCH_SQL = """
+SELECT series_id, season, round_no, mode_code, session_ts, CAST(year(session_ts) AS INTEGER) AS session_year,
+       printf('%d_%02d_%s.parquet', season, round_no, mode_code) AS file_name
+FROM race_sessions
+QUALIFY row_number() OVER (PARTITION BY series_id, season, round_no, mode_code ORDER BY session_id DESC) = 1
+    AND session_ts IS NOT NULL AND year(session_ts) <> season"""
+
+_SQL_PAYLOAD = ", ".join(KEY + PAYLOAD)
+
+MISSED_CORRECTIONS_SQL = f"""
+WITH l AS (SELECT {_SQL_PAYLOAD}, count(*) AS c FROM lake_results GROUP BY ALL),
+     u AS (SELECT {_SQL_PAYLOAD}, count(*) AS c FROM upstream_results GROUP BY ALL),
+     lk AS (SELECT series_id, season, round_no, mode_code, sum(c) AS n FROM l GROUP BY ALL),
+     uk AS (SELECT series_id, season, round_no, mode_code, sum(c) AS n FROM u GROUP BY ALL),
+     diff AS (SELECT DISTINCT coalesce(l.series_id, u.series_id) AS series_id, coalesce(l.season, u.season) AS season,
+                     coalesce(l.round_no, u.round_no) AS round_no, coalesce(l.mode_code, u.mode_code) AS mode_code
+              FROM l FULL JOIN u ON {" AND ".join(f"l.{c} IS NOT DISTINCT FROM u.{c}" for c in KEY + PAYLOAD)}
+                                AND l.c = u.c
+              WHERE l.c IS NULL OR u.c IS NULL)
+SELECT d.series_id, d.season, d.round_no, d.mode_code, CAST(coalesce(lk.n, 0) AS BIGINT) AS lake_rows,
+       CAST(coalesce(uk.n, 0) AS BIGINT) AS upstream_rows,
+       CASE WHEN lk.n IS NULL THEN 'not_in_lake' WHEN uk.n IS NULL THEN 'not_upstream' ELSE 'changed' END AS kind
+FROM diff d LEFT JOIN lk USING (series_id, season, round_no, mode_code)
+LEFT JOIN uk USING (series_id, season, round_no, mode_code)"""
+
+STAGED_KEY_RECOVERY_SQL = """
+WITH p AS (SELECT *, regexp_matches(source_file, '^([0-9]+)_([0-9]+)_([A-Za-z0-9]+)\\.parquet$') AS ok FROM lake_results)
+SELECT series_id, source_file,
+       CASE WHEN ok THEN CAST(regexp_extract(source_file, '^([0-9]+)_', 1) AS INTEGER) END AS file_season,
+       CASE WHEN ok THEN CAST(regexp_extract(source_file, '^[0-9]+_([0-9]+)_', 1) AS INTEGER) END AS file_round,
+       CASE WHEN ok THEN regexp_extract(source_file, '^[0-9]+_[0-9]+_([A-Za-z0-9]+)\\.parquet$', 1) END AS file_mode,
+       count(*) AS n_rows,
+       bool_and(coalesce(ok AND season = CAST(regexp_extract(source_file, '^([0-9]+)_', 1) AS INTEGER)
+                AND round_no = CAST(regexp_extract(source_file, '^[0-9]+_([0-9]+)_', 1) AS INTEGER)
+                AND mode_code = regexp_extract(source_file, '^[0-9]+_[0-9]+_([A-Za-z0-9]+)\\.parquet$', 1), false))
+           AS matches
+FROM p GROUP BY series_id, source_file, ok"""
+
+LAKE_SESSION_INVENTORY_SQL = """
+WITH d AS (SELECT series_id, season, round_no, mode_code, count(*) AS n FROM (SELECT DISTINCT * FROM lake_results)
+           GROUP BY ALL),
+     k AS (SELECT series_id, season, round_no, mode_code, count(*) AS n_rows, min(source_file) AS source_file,
+                  max(published_at) AS published_at FROM lake_results GROUP BY ALL)
+SELECT k.series_id, k.season, k.round_no, k.mode_code, k.n_rows, d.n AS n_distinct, k.source_file, k.published_at,
+       r.lake_root || '/Files/Results/' || k.source_file AS target_path
+FROM k JOIN d USING (series_id, season, round_no, mode_code) LEFT JOIN racing_series r USING (series_id)"""
+
+RESULTS_TYPED_READ_SQL = """
+SELECT series_id, season, round_no, mode_code, driver_id, CAST(position AS INTEGER) AS position_no,
+       CAST(grid_position AS INTEGER) AS grid_no,
+       to_microseconds(CAST(trunc(q1_ns / 1000) AS BIGINT)) AS q1,
+       to_microseconds(CAST(trunc(q2_ns / 1000) AS BIGINT)) AS q2,
+       to_microseconds(CAST(trunc(q3_ns / 1000) AS BIGINT)) AS q3,
+       to_microseconds(CAST(trunc(time_ns / 1000) AS BIGINT)) AS race_time, points
+FROM upstream_results"""

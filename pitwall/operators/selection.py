@@ -99,3 +99,9 @@ def key_grid(series: DataFrame, seasons: Sequence[int], modes: Sequence[str] | C
         .select("series_id", "season", "round_no", F.posexplode("modes").alias("mode_pos", "mode_code"))
         .select("series_id", "season", "round_no", F.col("mode_pos").cast("int"), "mode_code")
     )
+
+
+# Reference SQL (DuckDB dialect) for the selectors with their default parameters.
+SEASON_SELECT_SQL = "SELECT * FROM upstream_results WHERE season BETWEEN 2021 AND 2023"
+CURRENT_SEASON_SELECT_SQL = "SELECT * FROM upstream_results WHERE season = year(DATE '2026-08-15')"
+MODE_SELECT_SQL = "SELECT * FROM upstream_results WHERE mode_code IN ('R', 'S')"

@@ -139,3 +139,62 @@ def team_name_variants(lake: DataFrame, teams: DataFrame) -> DataFrame:
         F.count_if(off).alias("off_canonical"),
     ).select("team_id", "canonical", "variants", F.size("variants").cast("bigint").alias("n_variants"),
              "off_canonical")
+
+
+# Reference SQL (DuckDB dialect) for the analytics, over lake_results.
+DRIVER_SEASON_POINTS_SQL = """
+SELECT series_id, season, driver_id, sum(coalesce(points, 0)) AS points,
+       count(DISTINCT (round_no, mode_code)) AS sessions
+FROM (SELECT DISTINCT * FROM lake_results) GROUP BY ALL"""
+
+TEAM_SEASON_POINTS_SQL = """
+SELECT series_id, season, team_id, sum(coalesce(points, 0)) AS points, count(DISTINCT driver_id) AS drivers
+FROM (SELECT DISTINCT * FROM lake_results) GROUP BY ALL"""
+
+RACE_WINNERS_SQL = """
+SELECT series_id, season, round_no, driver_id, team_id, time_ns
+FROM (SELECT DISTINCT * FROM lake_results) WHERE mode_code = 'R' AND classified_position = '1'"""
+
+SEASON_STANDINGS_RANK_SQL = """
+SELECT *, CAST(rank() OVER (PARTITION BY series_id, season ORDER BY points DESC) AS INTEGER) AS rank FROM (
+  SELECT series_id, season, driver_id, sum(coalesce(points, 0)) AS points
+  FROM (SELECT DISTINCT * FROM lake_results) GROUP BY ALL)"""
+
+POINTS_RUNNING_TOTAL_SQL = """
+SELECT *, sum(round_points) OVER (PARTITION BY series_id, season, driver_id ORDER BY round_no) AS cumulative FROM (
+  SELECT series_id, season, driver_id, round_no, sum(coalesce(points, 0)) AS round_points
+  FROM (SELECT DISTINCT * FROM lake_results) GROUP BY ALL)"""
+
+GRID_TO_FINISH_CHANGE_SQL = """
+SELECT series_id, season, round_no, driver_id, grid_position, position, grid_position - position AS gain
+FROM (SELECT DISTINCT * FROM lake_results)
+WHERE mode_code = 'R' AND grid_position > 0 AND position IS NOT NULL"""
+
+QUALIFYING_BEST_TIMES_SQL = """
+SELECT *, CAST(rank() OVER (PARTITION BY series_id, season, round_no ORDER BY best_ns) AS INTEGER) AS rank FROM (
+  SELECT series_id, season, round_no, driver_id, least(q1_ns, q2_ns, q3_ns) AS best_ns
+  FROM (SELECT DISTINCT * FROM lake_results)
+  WHERE mode_code = 'Q' AND coalesce(q1_ns, q2_ns, q3_ns) IS NOT NULL)"""
+
+TEAMMATE_HEAD_TO_HEAD_SQL = """
+WITH r AS (SELECT DISTINCT * FROM lake_results WHERE mode_code = 'R' AND position IS NOT NULL
+                                                 AND team_id IS NOT NULL)
+SELECT a.series_id, a.season, a.team_id, a.driver_id, b.driver_id AS teammate_id, count(*) AS races,
+       count(*) FILTER (WHERE a.position < b.position) AS ahead
+FROM r a JOIN r b ON a.series_id = b.series_id AND a.season = b.season AND a.round_no = b.round_no
+                 AND a.team_id = b.team_id AND a.driver_id <> b.driver_id
+GROUP BY ALL"""
+
+STATUS_NORMALIZED_COUNTS_SQL = """
+SELECT series_id, season, mode_code, lower(regexp_replace(status, '^\\s+|\\s+$', '', 'g')) AS status_norm,
+       count(*) AS n
+FROM (SELECT DISTINCT * FROM lake_results) GROUP BY ALL"""
+
+TEAM_NAME_VARIANTS_SQL = """
+SELECT l.team_id, any_value(t.team_name) AS canonical,
+       coalesce(list_sort(list(DISTINCT l.team_name) FILTER (WHERE l.team_name IS NOT NULL)), []::VARCHAR[])
+           AS variants,
+       CAST(count(DISTINCT l.team_name) AS BIGINT) AS n_variants,
+       count(*) FILTER (WHERE l.team_name IS NULL OR l.team_name IS DISTINCT FROM t.team_name) AS off_canonical
+FROM lake_results l LEFT JOIN teams t USING (team_id)
+WHERE l.team_id IS NOT NULL GROUP BY l.team_id"""
