@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pitwall import runtime
 from pitwall.functions import durations, naming
 from pitwall.operators import approximate, coverage, deliveries, enrich, quality, selection, standings
-from pitwall.plans import collect, lake as lake_ops
+from pitwall.plans import collect, lake as lake_ops, refresh
+from pitwall.streaming import landing
 from pitwall.schemas import ADDED, KEY, PAYLOAD, RESULT_COLUMNS
 from pitwall.sources.tables import Tables
 
@@ -296,3 +297,88 @@ def approx_finish_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_team_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate.team_share(Tables(spark, data_dir).delivered_results)
+
+
+# --- staging, publishing and refresh ---------------------------------------------
+
+def imported_lake(spark: SparkSession, lake_results: DataFrame, path: str) -> lake_ops.SessionStore:
+    """A session store at ``path`` holding the rows of an existing lake table."""
+    lake = lake_ops.SessionStore(spark, path)
+    lake_ops.import_lake(lake_results, lake)
+    return lake
+
+
+def staged_from_landing(spark: SparkSession, t: Tables, path: str) -> lake_ops.StagingArea:
+    """A staging area at ``path`` holding each session's newest delivered copy."""
+    staging = lake_ops.StagingArea(spark, path)
+    staging.stage(refresh.staged_copies(t.delivered_results, t.deliveries))
+    return staging
+
+
+def lake_publish_overwrite(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Publish the newest staged copy of every session into the lake; return the lake read back."""
+    t = Tables(spark, data_dir)
+    work = work or runtime.work_dir(spark, "publish")
+    lake = imported_lake(spark, t.lake_results, f"{work}/lake")
+    staging = staged_from_landing(spark, t, f"{work}/staging")
+    lake_ops.publish_staging(staging, lake, f"{work}/status")
+    return lake_ops.lake_view(lake)
+
+
+def publish_staged(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Publish everything staged; per session its rows, lake target path and whether the lake holds it."""
+    t = Tables(spark, data_dir)
+    work = work or runtime.work_dir(spark, "publish")
+    lake = imported_lake(spark, t.lake_results, f"{work}/lake")
+    staging = staged_from_landing(spark, t, f"{work}/staging")
+    result = lake_ops.publish_staging(staging, lake, f"{work}/status")
+    roots = t.racing_series.select("series_id", "lake_root")
+    return result.status.join(roots, "series_id", "left").select(
+        *KEY, "n_rows", naming.lake_target_path("lake_root", naming.session_file_name()).alias("target_path"), "ok")
+
+
+def backlog_publish_batch(spark: SparkSession, data_dir: str, work: str | None = None,
+                          lake: lake_ops.SessionStore | None = None) -> DataFrame:
+    """Publish every staged session the lake does not hold yet; report what was in the backlog."""
+    t = Tables(spark, data_dir)
+    work = work or runtime.work_dir(spark, "backlog")
+    lake = lake or imported_lake(spark, t.lake_results, f"{work}/lake")
+    report = lake_ops.publish_backlog(refresh.staged_copies(t.delivered_results, t.deliveries), lake,
+                                      f"{work}/backlog-{runtime.run_id()}")
+    return report
+
+
+def refresh_cycle(spark: SparkSession, data_dir: str, as_of: dt.datetime = dt.datetime(2026, 12, 31, 18, 0),
+                  work: str | None = None) -> DataFrame:
+    """One refresh cycle over leftovers already staged; return the lake afterwards."""
+    t = Tables(spark, data_dir)
+    work = work or runtime.work_dir(spark, "refresh")
+    lake = imported_lake(spark, t.lake_results, f"{work}/lake")
+    staging = staged_from_landing(spark, t, f"{work}/staging")
+    refresh.refresh_cycle(t.racing_series, t.race_sessions, t.race_events, t.upstream_results,
+                          staging, lake, f"{work}/status", as_of)
+    return lake_ops.lake_view(lake)
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Stream refresh deliveries into an empty lake; return the lake's content."""
+    t = Tables(spark, data_dir)
+    work = work or runtime.work_dir(spark, "incremental")
+    lake = lake_ops.SessionStore(spark, f"{work}/lake")
+    manifests = landing.manifest_stream(spark, data_dir, "deliveries.parquet")
+    query = landing.start(manifests, t.delivered_results, lake, f"{work}/checkpoint", kinds=["refresh"],
+                          require_complete=False)
+    landing.run_until_drained(query)
+    return lake.read().select(*RESULT_COLUMNS)
+
+
+def landing_stream_publish(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Stream every complete delivery into the lake; incomplete ones are quarantined by id."""
+    t = Tables(spark, data_dir)
+    work = work or runtime.work_dir(spark, "landing")
+    lake = imported_lake(spark, t.lake_results, f"{work}/lake")
+    manifests = landing.manifest_stream(spark, data_dir, "deliveries.parquet")
+    query = landing.start(manifests, t.delivered_results, lake, f"{work}/checkpoint",
+                          quarantine_path=f"{work}/quarantine")
+    landing.run_until_drained(query)
+    return lake_ops.lake_view(lake)

@@ -23,9 +23,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def run_id() -> str:
+    """A short unique id for one run."""
+    return uuid.uuid4().hex[:12]
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder path (not yet created) for one run of job ``name``."""
-    return f"{checkpoint_root(spark)}/pitwall-work/{name}-{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_root(spark)}/pitwall-work/{name}-{run_id()}"
 
 
 def _fs_path(spark: SparkSession, path: str):
