@@ -303,7 +303,7 @@ def approx_team_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def imported_lake(spark: SparkSession, lake_results: DataFrame, path: str) -> lake_ops.SessionStore:
     """A session store at ``path`` holding the rows of an existing lake table."""
-    lake = lake_ops.SessionStore(spark, path)
+    lake = lake_ops.lake_store(spark, path)
     lake_ops.import_lake(lake_results, lake)
     return lake
 
@@ -364,7 +364,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str, work: str | None = N
     """Stream refresh deliveries into an empty lake; return the lake's content."""
     t = Tables(spark, data_dir)
     work = work or runtime.work_dir(spark, "incremental")
-    lake = lake_ops.SessionStore(spark, f"{work}/lake")
+    lake = lake_ops.lake_store(spark, f"{work}/lake")
     manifests = landing.manifest_stream(spark, data_dir, "deliveries.parquet")
     query = landing.start(manifests, t.delivered_results, lake, f"{work}/checkpoint", kinds=["refresh"],
                           require_complete=False)

@@ -160,6 +160,8 @@ VERSION_FIELDS = [
     T.StructField("fetched_at", T.TimestampType()),
 ]
 VERSION = [f.name for f in VERSION_FIELDS]
+# Copies compare by fetch time first, then delivery id.
+VERSION_ORDER = ["fetched_at", "delivery_id"]
 
 # Stored layout of staging areas and lakes: content, version, file name.
 STORED = struct(
