@@ -93,11 +93,13 @@ def mode_select(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- enrichment and collection ---------------------------------------------
 
 def session_metadata_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled result rows plus Year, Date and Mode from the newest schedule revision."""
     t = Tables(spark, data_dir)
     return enrich.with_session(t.upstream_results, t.race_sessions)
 
 
 def event_metadata_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled result rows plus the event's round, official name, country and location."""
     t = Tables(spark, data_dir)
     return enrich.with_event(t.upstream_results, t.race_sessions, t.race_events)
 
@@ -160,26 +162,31 @@ def orphan_results_quarantine(spark: SparkSession, data_dir: str, work: str | No
 
 
 def calendar_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session and event keys listed more than once, with the revision jobs use."""
     t = Tables(spark, data_dir)
     return quality.calendar_key_conflicts(t.race_sessions, t.race_events)
 
 
 def year_date_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled sessions dated in another calendar year than their season."""
     t = Tables(spark, data_dir)
     return quality.year_date_mismatch(t.race_sessions)
 
 
 def missed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions whose lake copy differs from what the results source returns today."""
     t = Tables(spark, data_dir)
     return quality.missed_corrections(t.lake_results, t.upstream_results)
 
 
 def staged_key_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session keys parsed from flat file names, checked against the rows stored under them."""
     t = Tables(spark, data_dir)
     return quality.staged_key_recovery(t.lake_results)
 
 
 def lake_session_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every session the lake holds: rows, distinct rows, file name, publish time, target path."""
     t = Tables(spark, data_dir)
     return quality.lake_inventory(t.lake_results, t.racing_series)
 
@@ -201,6 +208,7 @@ def results_typed_read(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- landing zone --------------------------------------------------------------
 
 def delivery_manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery against its manifest: row and session counts, foreign rows, completeness."""
     t = Tables(spark, data_dir)
     return deliveries.manifest_check(t.delivered_results, t.deliveries)
 
@@ -214,32 +222,38 @@ def delivery_landing_ingest(spark: SparkSession, data_dir: str, work: str | None
 
 
 def latest_delivery_per_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session, the delivery holding its newest copy and how many copies exist."""
     t = Tables(spark, data_dir)
     return deliveries.latest_delivery_per_session(t.delivered_results, t.deliveries)
 
 
 def session_change_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drivers added, removed or changed by each newer copy of a session."""
     t = Tables(spark, data_dir)
     return deliveries.change_diff(t.delivered_results, t.deliveries)
 
 
 def lake_snapshot_as_of(spark: SparkSession, data_dir: str,
                         as_of: dt.datetime = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """The lake as it stood at a past moment, rebuilt from the landing zone."""
     t = Tables(spark, data_dir)
     return deliveries.snapshot_as_of(t.delivered_results, t.deliveries, as_of)
 
 
 def delivery_repeat_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result rows repeated inside one delivery."""
     t = Tables(spark, data_dir)
     return deliveries.repeat_rows(t.delivered_results)
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries repeating an earlier delivery's content under a new id."""
     t = Tables(spark, data_dir)
     return deliveries.duplicate_deliveries(t.delivered_results, t.deliveries)
 
 
 def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries that arrived after a newer fetch of the same series and season."""
     t = Tables(spark, data_dir)
     return deliveries.late_deliveries(t.deliveries)
 
@@ -247,55 +261,78 @@ def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- analytics -------------------------------------------------------------------
 
 def driver_season_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points and sessions per driver, series and season from the lake."""
     return standings.driver_season_points(Tables(spark, data_dir).lake_results)
 
 
 def team_season_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points and drivers per team, series and season from the lake."""
     return standings.team_season_points(Tables(spark, data_dir).lake_results)
 
 
+def team_standings_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team standings per series and season, ranked by points with ties sharing a rank."""
+    return standings.team_standings(Tables(spark, data_dir).lake_results)
+
+
+def driver_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasons, races, points, wins and podiums of every driver across the lake."""
+    return standings.driver_careers(Tables(spark, data_dir).lake_results)
+
+
 def race_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Winner of every published race."""
     return standings.race_winners(Tables(spark, data_dir).lake_results)
 
 
 def season_standings_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Driver standings per series and season with competition ranks."""
     return standings.season_standings(Tables(spark, data_dir).lake_results)
 
 
 def points_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's points per round and running total through the season."""
     return standings.points_running_total(Tables(spark, data_dir).lake_results)
 
 
 def grid_to_finish_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places gained or lost from grid to finish by classified race starters."""
     return standings.grid_to_finish(Tables(spark, data_dir).lake_results)
 
 
 def qualifying_best_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best qualifying lap per driver and session with its rank."""
     return standings.qualifying_best_times(Tables(spark, data_dir).lake_results)
 
 
 def teammate_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Races together and races finished ahead per pair of team-mates and season."""
     return standings.teammate_head_to_head(Tables(spark, data_dir).lake_results)
 
 
 def status_normalized_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finishing statuses per series, season and mode after folding case and spaces."""
     return standings.status_counts(Tables(spark, data_dir).lake_results)
 
 
 def team_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of each team's name in the lake beside its reference name."""
     t = Tables(spark, data_dir)
     return standings.team_name_variants(t.lake_results, t.teams)
 
 
 def approx_distinct_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct drivers per season in the landing zone (HyperLogLog++)."""
     return approximate.distinct_drivers_per_season(Tables(spark, data_dir).delivered_results)
 
 
 def approx_finish_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of race gaps per series and season."""
     return approximate.finish_gap_quantiles(Tables(spark, data_dir).lake_results)
 
 
 def approx_team_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teams holding a large share of landing-zone rows, to spot skew before partitioning."""
     return approximate.team_share(Tables(spark, data_dir).delivered_results)
 
 

@@ -47,6 +47,35 @@ def team_season_points(lake: DataFrame) -> DataFrame:
     )
 
 
+def team_standings(lake: DataFrame) -> DataFrame:
+    """Team standings: points per team, series and season with a competition rank (null team_id ranks too)."""
+    points = team_season_points(lake)
+    w = Window.partitionBy(*SEASON).orderBy(F.col("points").desc())
+    return points.select(*SEASON, "team_id", "points", F.rank().over(w).cast("int").alias("rank"))
+
+
+def driver_careers(lake: DataFrame) -> DataFrame:
+    """Per driver across all series and seasons: seasons raced, points, race wins and podiums.
+
+    Built from one row per (KEY, driver) copy group, aggregated partially.
+    """
+    rows = distinct_rows(lake, "points", "classified_position")
+    race = F.col("mode_code") == "R"
+    per_season = rows.groupBy("driver_id", *SEASON).agg(
+        F.sum(F.coalesce("points", F.lit(0.0))).alias("points"),
+        F.count_if(race & (F.col("classified_position") == "1")).alias("wins"),
+        F.count_if(race & F.col("classified_position").isin("1", "2", "3")).alias("podiums"),
+        F.count_if(race).alias("races"))
+    return per_season.groupBy("driver_id").agg(
+        F.count(F.lit(1)).alias("seasons"),
+        F.sum("races").alias("races"),
+        F.sum("points").alias("points"),
+        F.sum("wins").alias("wins"),
+        F.sum("podiums").alias("podiums"),
+        F.min("season").alias("first_season"),
+        F.max("season").alias("last_season"))
+
+
 def race_winners(lake: DataFrame) -> DataFrame:
     """Every distinct race row classified first."""
     rows = distinct_rows(lake.where((F.col("mode_code") == "R") & (F.col("classified_position") == "1")),
@@ -198,3 +227,20 @@ SELECT l.team_id, any_value(t.team_name) AS canonical,
        count(*) FILTER (WHERE l.team_name IS NULL OR l.team_name IS DISTINCT FROM t.team_name) AS off_canonical
 FROM lake_results l LEFT JOIN teams t USING (team_id)
 WHERE l.team_id IS NOT NULL GROUP BY l.team_id"""
+
+TEAM_STANDINGS_RANK_SQL = """
+SELECT *, CAST(rank() OVER (PARTITION BY series_id, season ORDER BY points DESC) AS INTEGER) AS rank FROM (
+  SELECT series_id, season, team_id, sum(coalesce(points, 0)) AS points
+  FROM (SELECT DISTINCT * FROM lake_results) GROUP BY ALL)"""
+
+DRIVER_CAREER_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM lake_results),
+     s AS (SELECT driver_id, series_id, season, sum(coalesce(points, 0)) AS points,
+                  count(*) FILTER (WHERE mode_code = 'R' AND classified_position = '1') AS wins,
+                  count(*) FILTER (WHERE mode_code = 'R' AND classified_position IN ('1', '2', '3')) AS podiums,
+                  count(*) FILTER (WHERE mode_code = 'R') AS races
+           FROM d GROUP BY ALL)
+SELECT driver_id, count(*) AS seasons, CAST(sum(races) AS BIGINT) AS races, sum(points) AS points,
+       CAST(sum(wins) AS BIGINT) AS wins, CAST(sum(podiums) AS BIGINT) AS podiums,
+       min(season) AS first_season, max(season) AS last_season
+FROM s GROUP BY driver_id"""
