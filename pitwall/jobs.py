@@ -345,11 +345,9 @@ def imported_lake(spark: SparkSession, lake_results: DataFrame, path: str) -> la
     return lake
 
 
-def staged_from_landing(spark: SparkSession, t: Tables, path: str) -> lake_ops.StagingArea:
-    """A staging area at ``path`` holding each session's newest delivered copy."""
-    staging = lake_ops.StagingArea(spark, path)
-    staging.stage(refresh.staged_copies(t.delivered_results, t.deliveries))
-    return staging
+def staged_from_landing(spark: SparkSession, t: Tables, path: str) -> lake_ops.LandingZone:
+    """The landing zone as staging: each session's newest delivered copy, with a cleared log at ``path``."""
+    return lake_ops.LandingZone(spark, t.delivered_results, t.deliveries, f"{path}/cleared")
 
 
 def lake_publish_overwrite(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
@@ -391,9 +389,10 @@ def refresh_cycle(spark: SparkSession, data_dir: str, as_of: dt.datetime = dt.da
     t = Tables(spark, data_dir)
     work = work or runtime.work_dir(spark, "refresh")
     lake = imported_lake(spark, t.lake_results, f"{work}/lake")
-    staging = staged_from_landing(spark, t, f"{work}/staging")
+    leftovers = staged_from_landing(spark, t, f"{work}/landing")
+    staging = lake_ops.StagingArea(spark, f"{work}/staging")
     refresh.refresh_cycle(t.racing_series, t.race_sessions, t.race_events, t.upstream_results,
-                          staging, lake, f"{work}/status", as_of)
+                          staging, leftovers, lake, f"{work}/status", as_of)
     return lake_ops.lake_view(lake)
 
 
