@@ -216,8 +216,11 @@ def delivery_manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_landing_ingest(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Accepted deliveries' rows plus fetched_at; the rest is stored in a quarantine table."""
     t = Tables(spark, data_dir)
-    accepted, quarantined = deliveries.landing_ingest(t.delivered_results, t.deliveries)
-    quarantined.write.mode("overwrite").parquet(f"{work or runtime.work_dir(spark, 'ingest')}/quarantine")
+    work = work or runtime.work_dir(spark, "ingest")
+    deliveries.ingest_checks(t.delivered_results, t.deliveries).write.mode("overwrite").parquet(f"{work}/checks")
+    checks = spark.read.parquet(f"{work}/checks")
+    accepted, quarantined = deliveries.landing_ingest(t.delivered_results, t.deliveries, checks)
+    quarantined.write.mode("overwrite").parquet(f"{work}/quarantine")
     return accepted.select(*t.delivered_results.columns, "fetched_at")
 
 

@@ -97,9 +97,14 @@ def ingest_checks(delivered: DataFrame, deliveries: DataFrame) -> DataFrame:
     return check.select("delivery_id", reason.alias("reason")).withColumn("accepted", F.col("reason").isNull())
 
 
-def landing_ingest(delivered: DataFrame, deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows plus fetched_at, quarantined rows plus reason)."""
-    checks = ingest_checks(delivered, deliveries)
+def landing_ingest(delivered: DataFrame, deliveries: DataFrame,
+                   checks: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(accepted rows plus fetched_at, quarantined rows plus reason).
+
+    ``checks`` may be a stored copy of :func:`ingest_checks` (one row per
+    delivery), so both outputs reuse it instead of recounting the rows.
+    """
+    checks = ingest_checks(delivered, deliveries) if checks is None else checks
     fetched = deliveries.select("delivery_id", "fetched_at")
     accepted = (delivered.join(checks.where("accepted").select("delivery_id"), "delivery_id", "left_semi")
                 .join(fetched, "delivery_id", "inner"))
@@ -151,19 +156,23 @@ def change_diff(delivered: DataFrame, deliveries: DataFrame) -> DataFrame:
 
     Copies are ordered by (fetched_at, delivery_id) with a window over the copy
     grain; rows are deduplicated per copy and compared by a full outer join on
-    (KEY, copy pair, driver_id).
+    (KEY, copy pair, driver_id), payloads by two 64-bit hashes (nulls equal,
+    text exact; a false "unchanged" needs a 2^-128 collision).
     """
     order = Window.partitionBy(*KEY).orderBy("fetched_at", "delivery_id")
     pairs = (copies(delivered, deliveries)
              .select(*KEY, "delivery_id", F.lag("delivery_id").over(order).alias("prev_delivery_id"))
              .where(F.col("prev_delivery_id").isNotNull()))
     compared = [c for c in PAYLOAD if c != "driver_id"]
-    rows = delivered.select("delivery_id", *KEY, "driver_id", *compared).distinct()
+    # Each driver's result is carried as two 64-bit hashes of its payload, not the payload itself,
+    # so the shuffles move a few columns per row.
+    value = F.struct(fingerprint.row_hash(compared).alias("h1"), fingerprint.row_hash2(compared).alias("h2"))
+    rows = delivered.select("delivery_id", *KEY, "driver_id", value.alias("v")).distinct()
     new = rows.join(pairs, [*KEY, "delivery_id"], "inner").select(
-        *KEY, "delivery_id", "prev_delivery_id", "driver_id", F.struct(*compared).alias("new_v"))
+        *KEY, "delivery_id", "prev_delivery_id", "driver_id", F.col("v").alias("new_v"))
     old = rows.withColumnRenamed("delivery_id", "prev_delivery_id").join(
         pairs, [*KEY, "prev_delivery_id"], "inner").select(
-        *KEY, "delivery_id", "prev_delivery_id", "driver_id", F.struct(*compared).alias("old_v"))
+        *KEY, "delivery_id", "prev_delivery_id", "driver_id", F.col("v").alias("old_v"))
     joined = new.join(old, [*KEY, "delivery_id", "prev_delivery_id", "driver_id"], "full")
     change = (
         F.when(F.col("old_v").isNull(), F.lit("added"))
