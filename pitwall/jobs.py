@@ -18,7 +18,7 @@ from pitwall.functions import durations, naming
 from pitwall.operators import approximate, coverage, deliveries, enrich, quality, selection, standings
 from pitwall.plans import collect, lake as lake_ops, refresh
 from pitwall.streaming import landing
-from pitwall.schemas import ADDED, KEY, PAYLOAD, RESULT_COLUMNS
+from pitwall.schemas import KEY, PAYLOAD, RESULT_COLUMNS
 from pitwall.sources.tables import Tables
 
 UPSTREAM_COLUMNS = KEY + PAYLOAD

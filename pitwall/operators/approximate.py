@@ -6,7 +6,7 @@ reducer and no group is ever gathered whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -37,6 +37,8 @@ def team_share(delivered: DataFrame, min_share: float = 0.05, floor_share: float
     support ``floor_share``: at most 1/floor_share items, a bound set by the
     parameter, not the data. Their shares are then counted exactly in one
     pass, and teams at or above the midpoint of the two thresholds are kept.
+    The final window spans only the counted candidates (at most 1/floor_share
+    rows plus one for all other teams).
     """
     candidates = delivered.stat.freqItems(["team_id"], floor_share).first()[0]
     candidates = [c for c in candidates if c is not None]
@@ -44,12 +46,7 @@ def team_share(delivered: DataFrame, min_share: float = 0.05, floor_share: float
         return delivered.sparkSession.createDataFrame([], "team_id string, share_estimate double")
     counted = delivered.groupBy(F.when(F.col("team_id").isin(candidates), F.col("team_id")).alias("team_id")).agg(
         F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(_everything())
+    total = F.sum("n").over(Window.partitionBy())
     cut = (min_share + floor_share) / 2
     return counted.select("team_id", (F.col("n") / total).alias("share_estimate")).where(
         F.col("team_id").isNotNull() & (F.col("share_estimate") >= cut))
-
-
-def _everything():
-    from pyspark.sql import Window
-    return Window.partitionBy()
