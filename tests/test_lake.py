@@ -126,3 +126,18 @@ def test_null_keys_are_never_stored(spark, work):
     with pytest.raises(Exception):
         store.write(bad)
     assert not store.exists() or store.read().count() == 0
+
+
+def test_season_grain_staging_replaces_sessions_whole(spark, work):
+    area = lake.StagingArea(spark, f"{work}/staging", grain=lake.SEASON_GRAIN)
+    area.stage(union(rows(spark, A, ["a", "b"]), rows(spark, C, ["c"])))
+    area.stage(rows(spark, A, ["z"], points=3.0))
+    got = sorted((r["round_no"], r["driver_id"], r["points"]) for r in area.pending().collect())
+    assert got == [(1, "z", 3.0), (3, "c", 1.0)]
+
+
+def test_command_line_lists_jobs():
+    from pitwall.__main__ import available
+    jobs_by_name = available()
+    assert "collect_results" in jobs_by_name and "landing_stream_publish" in jobs_by_name
+    assert all(fn.__doc__ for fn in jobs_by_name.values())
