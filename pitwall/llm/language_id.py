@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,12 +38,11 @@ def _grams(part: Slice) -> Iterator[np.ndarray]:
     padded[: len(part.data)] = FOLD[part.data]
     last = np.zeros(len(part.data) + max(ORDERS), bool)
     last[part.ends[part.ends > part.starts]] = True  # the first byte of the next text
-    code = padded.copy()
+    code, ended = padded, np.zeros(len(padded), bool)
     for length in range(2, max(ORDERS) + 1):
-        # Where a text ends inside the n-gram, what follows counts as zero.
-        ended = last[length - 1 :]
-        following = np.where(ended, np.uint64(0), padded[length - 1 :])
-        code = (code[: len(following)] << np.uint64(8)) | following
+        following = padded[length - 1 :]
+        ended = ended[: len(following)] | last[length - 1 :]  # the text is over by this byte
+        code = (code[: len(following)] << np.uint64(8)) | np.where(ended, np.uint64(0), following)
         if length in ORDERS:
             shift = np.uint64(64 - BUCKETS.bit_length() + 1)
             offset = ORDERS.index(length) * BUCKETS
@@ -109,18 +109,16 @@ def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Da
     ``und`` with score 0; so does every text when the model knows no language. Ties go to the language
     that sorts first. Texts are read whole; repeated rows get equal answers.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    languages, shared = model.languages, docs.sparkSession.sparkContext.broadcast(model.log_prob)
 
     @F.pandas_udf("lang_pred string, score double")
-    def guess(texts):
-        import pandas as pd
-
-        known, found, sure = shared.value, [], []
+    def guess(texts: pd.Series) -> pd.DataFrame:
+        known, found, sure = LanguageModel(languages, shared.value), [], []
         for part in slices(pa.Array.from_pandas(texts, type=pa.large_string())):
             chances = known.posteriors(part)
             found.append(chances.argmax(axis=1))
             sure.append(chances.max(axis=1))
-        names = np.array(known.languages, object)
+        names = np.array(languages, object)
         if not found:
             return pd.DataFrame({"lang_pred": pd.Series(dtype=str), "score": pd.Series(dtype=float)})
         return pd.DataFrame({"lang_pred": names[np.concatenate(found)], "score": np.concatenate(sure)})
