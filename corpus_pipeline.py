@@ -1,6 +1,62 @@
-"""A corpus pipeline over the documents table: each stage works on what the one before it kept."""
-STAGES = []
+"""From raw documents to token ids: a pipeline of corpus operators.
 
+Each stage is a function of ``(spark, docs, sf_dir)`` that works on all documents its predecessor kept. Its result
+is written as Parquet to the shared work folder and read again as the next stage's documents.
+"""
 
-def run(spark, sf_dir):
-    raise NotImplementedError
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pitwall.llm import byte_bpe, exact_dedup, language_id, mixing, simhash
+from pitwall.llm.stored import stored
+
+COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+
+
+def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Set each document's language to the predicted one; documents in no language (no letter) go."""
+    model = language_id.LanguageModel.learn(docs)
+    known = language_id.predict(docs, model).where(F.col("lang_pred") != language_id.UNDETERMINED)
+    return known.withColumn("lang", F.col("lang_pred")).select(COLUMNS)
+
+
+def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the newest of each group of equal texts."""
+    return exact_dedup.without_copies(docs).select(COLUMNS)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near-duplicates."""
+    return simhash.without_near_duplicates(docs).select(COLUMNS)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Mix the sources to their target weights; documents of scarce sources appear once per epoch."""
+    return mixing.mix(docs, mixing.corpus_levels(), mixing.WEIGHTS).select(COLUMNS)
+
+
+def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Token counts and digests of the token ids and of the bytes they decode to."""
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return byte_bpe.token_digests(docs, ranks)
+
+
+STAGES = [
+    ("language ID", identify_language),
+    ("exact dedup", drop_copies),
+    ("SimHash near-dedup", drop_near_duplicates),
+    ("mixing sources", mix_sources),
+    ("byte-level BPE", encode_texts),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to the documents table."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    return docs

@@ -63,7 +63,7 @@ def share_budget(leaves: DataFrame, depth: int, weights: Mapping[tuple[str, ...]
         # Fill siblings in the order in which they run full. The tokens per weight left for the others rise until the
         # first that doesn't run full, so their maximum is what those get.
         siblings = W.partitionBy(f"node_{level - 1}")
-        order = siblings.orderBy(F.expr("capacity / nullif(weight, 0) ASC NULLS LAST"), f"node_{level}")
+        order = siblings.orderBy(F.try_divide("capacity", "weight").asc_nulls_last(), f"node_{level}")
         full_before = F.coalesce(F.sum("capacity").over(order.rowsBetween(W.unboundedPreceding, -1)), F.lit(0.0))
         weight_left = F.sum("weight").over(order.rowsBetween(0, W.unboundedFollowing))
         nodes = nodes.withColumn("rate", F.try_divide(F.col("shared") - full_before, weight_left))
