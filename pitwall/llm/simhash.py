@@ -98,8 +98,24 @@ def codeword_keys(fingerprints: np.ndarray, errors: np.ndarray) -> tuple[np.ndar
     return np.concatenate(rows), np.concatenate(keys)
 
 
-def close_pairs(values: np.ndarray, bounds: np.ndarray, max_bits: int) -> np.ndarray:
-    """Row pairs that connect all rows within ``max_bits`` of each other inside the runs that ``bounds`` delimit."""
+def _links(one: np.ndarray, other: np.ndarray, number: np.ndarray | int, max_bits: int) -> np.ndarray:
+    """Whether fingerprints link and first meet under keys of the segment pair ``number``.
+
+    Fingerprints with at most one differing bit in both segments of an earlier pair have met there already.
+    """
+    differing = one ^ other
+    near = [np.bitwise_count(differing >> np.uint64(low) & np.uint64((1 << width) - 1)) <= 1 for low, width in SEGMENTS]
+    linked = np.bitwise_count(differing) <= max_bits
+    for earlier, (first, second) in enumerate(combinations(range(len(SEGMENTS)), 2)):
+        linked &= ~((earlier < number) & near[first] & near[second])
+    return linked
+
+
+def close_pairs(values: np.ndarray, numbers: np.ndarray, bounds: np.ndarray, max_bits: int) -> np.ndarray:
+    """Row pairs that connect all rows that link inside the runs that ``bounds`` delimit.
+
+    ``numbers`` says which pair of segments the key of each row belongs to.
+    """
     found = [np.zeros((0, 2), np.int64)]
     sizes = np.diff(bounds)
     after = np.repeat(np.where(sizes <= SMALL_GROUP, bounds[1:], 0), sizes)  # end of each row's run, if it is small
@@ -108,7 +124,7 @@ def close_pairs(values: np.ndarray, bounds: np.ndarray, max_bits: int) -> np.nda
         at = at[at + lag < after[at]]
         if not len(at):
             break
-        near = at[np.bitwise_count(values[at] ^ values[at + lag]) <= max_bits]
+        near = at[_links(values[at], values[at + lag], numbers[at], max_bits)]
         found.append(np.stack([near + lag, near], 1))
     for run in np.flatnonzero(sizes > SMALL_GROUP):
         low, high = bounds[run], bounds[run + 1]
@@ -116,8 +132,11 @@ def close_pairs(values: np.ndarray, bounds: np.ndarray, max_bits: int) -> np.nda
         for start in range(low, high, rows):
             some = np.arange(start, min(start + rows, high))
             others = np.arange(low, some[-1] + 1)
-            mask = np.bitwise_count(values[some][:, None] ^ values[others][None, :]) <= max_bits
-            found.append(spanning(mask, some, others))
+            mask = _links(values[some][:, None], values[others][None, :], numbers[low], max_bits)
+            mask &= some[:, None] > others[None, :]
+            linked = mask.any(axis=1)
+            if linked.any():
+                found.append(spanning(mask[linked], some[linked], others))
     return np.concatenate(found)
 
 
@@ -160,7 +179,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches):
-            pairs = close_pairs(table.column("print").to_numpy().view(np.uint64), bounds, max_bits)
+            numbers = table.column("key").to_numpy() >> 24
+            pairs = close_pairs(table.column("print").to_numpy().view(np.uint64), numbers, bounds, max_bits)
             first = table.column("first").combine_chunks()
             yield pa.RecordBatch.from_arrays([first.take(pa.array(pairs[:, k])) for k in (0, 1)], ["a", "b"])
 
