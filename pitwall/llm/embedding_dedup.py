@@ -31,8 +31,8 @@ MIN_COSINE = 0.98
 def learn_rotation(vectors: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
     """Centre and projection whose signs are the code: principal directions, turned to lose least by quantising."""
     centre = vectors.mean(axis=0)
-    _, _, directions = np.linalg.svd(vectors - centre, full_matrices=True)
-    directions = directions[: min(64, vectors.shape[1])].T
+    _, directions = np.linalg.eigh((vectors - centre).T @ (vectors - centre))
+    directions = directions[:, ::-1][:, :64]
     projected = (vectors - centre) @ directions
     turn, _ = np.linalg.qr(np.random.default_rng(0).normal(size=(directions.shape[1],) * 2))
     for _ in range(rounds):
