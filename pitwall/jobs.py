@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pitwall import runtime
 from pitwall.functions import durations, naming
-from pitwall.operators import approximate, coverage, deliveries, enrich, quality, selection, standings
+from pitwall.operators import approximate, audit, coverage, deliveries, enrich, quality, selection, standings
 from pitwall.plans import collect, lake as lake_ops, refresh
 from pitwall.streaming import landing
 from pitwall.schemas import KEY, PAYLOAD, RESULT_COLUMNS
@@ -153,10 +153,12 @@ def season_probe_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- checks ------------------------------------------------------------------
 
 def orphan_results_quarantine(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Quarantine result rows of unscheduled sessions into their own table; return them."""
+    """Quarantine result rows of unscheduled sessions and return them; scheduled rows go on, unchanged, to ``scheduled``."""
     t = Tables(spark, data_dir)
-    _, orphans = quality.split_orphans(t.upstream_results, t.race_sessions)
-    path = f"{work or runtime.work_dir(spark, 'orphans')}/quarantine"
+    scheduled, orphans = quality.split_orphans(t.upstream_results, t.race_sessions)
+    work = work or runtime.work_dir(spark, "orphans")
+    scheduled.write.mode("overwrite").parquet(f"{work}/scheduled")
+    path = f"{work}/quarantine"
     orphans.write.mode("overwrite").parquet(path)
     return spark.read.schema(orphans.schema).parquet(path)
 
@@ -421,3 +423,27 @@ def landing_stream_publish(spark: SparkSession, data_dir: str, work: str | None
                           quarantine_path=f"{work}/quarantine")
     landing.run_until_drained(query)
     return lake_ops.lake_view(lake)
+
+
+# --- audits ------------------------------------------------------------------
+
+def publish_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every publish run did with the sessions it had staged."""
+    t = Tables(spark, data_dir)
+    return audit.publish_runs(t.publish_runs, t.publish_log)
+
+
+def lake_compaction_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files and bytes per series and season, and which of them a compaction should rewrite."""
+    return audit.compaction_plan(Tables(spark, data_dir).lake_files)
+
+
+def points_from_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points recomputed from classified positions, compared with the points the lake stores."""
+    t = Tables(spark, data_dir)
+    return audit.recomputed_points(t.lake_results, t.scoring_tables)
+
+
+def driver_team_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's spells with a team, in order."""
+    return audit.team_spells(Tables(spark, data_dir).lake_results)

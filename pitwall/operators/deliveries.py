@@ -80,8 +80,9 @@ def manifest_check(delivered: DataFrame, deliveries: DataFrame) -> DataFrame:
         "declared_sessions",
         F.coalesce("actual_sessions", F.lit(0)).cast("bigint").alias("actual_sessions"),
         F.coalesce("foreign_rows", F.lit(0)).cast("bigint").alias("foreign_rows"),
-        F.coalesce((F.col("actual_rows") == F.col("declared_rows"))
-                   & (F.col("actual_sessions") == F.col("declared_sessions")), F.lit(False)).alias("complete"),
+        F.coalesce((F.coalesce("actual_rows", F.lit(0)) == F.col("declared_rows"))
+                   & (F.coalesce("actual_sessions", F.lit(0)) == F.col("declared_sessions")),
+                   F.lit(False)).alias("complete"),
     )
 
 

@@ -55,7 +55,9 @@ def team_standings(lake: DataFrame) -> DataFrame:
 
 
 def driver_careers(lake: DataFrame) -> DataFrame:
-    """Per driver across all series and seasons: seasons raced, points, race wins and podiums.
+    """Per driver across all series: seasons (years) with a race, points, race wins and podiums.
+
+    A year raced in two series is one season; a year with qualifying rows only is none.
 
     Built from one row per (KEY, driver) copy group, aggregated partially.
     """
@@ -66,14 +68,15 @@ def driver_careers(lake: DataFrame) -> DataFrame:
         F.count_if(race & (F.col("classified_position") == "1")).alias("wins"),
         F.count_if(race & F.col("classified_position").isin("1", "2", "3")).alias("podiums"),
         F.count_if(race).alias("races"))
+    raced = F.when(F.col("races") > 0, F.col("season"))
     return per_season.groupBy("driver_id").agg(
-        F.count(F.lit(1)).alias("seasons"),
+        F.count_distinct(raced).alias("seasons"),
         F.sum("races").alias("races"),
         F.sum("points").alias("points"),
         F.sum("wins").alias("wins"),
         F.sum("podiums").alias("podiums"),
-        F.min("season").alias("first_season"),
-        F.max("season").alias("last_season"))
+        F.min(raced).alias("first_season"),
+        F.max(raced).alias("last_season"))
 
 
 def race_winners(lake: DataFrame) -> DataFrame:
@@ -240,7 +243,7 @@ WITH d AS (SELECT DISTINCT * FROM lake_results),
                   count(*) FILTER (WHERE mode_code = 'R' AND classified_position IN ('1', '2', '3')) AS podiums,
                   count(*) FILTER (WHERE mode_code = 'R') AS races
            FROM d GROUP BY ALL)
-SELECT driver_id, count(*) AS seasons, CAST(sum(races) AS BIGINT) AS races, sum(points) AS points,
+SELECT driver_id, count(DISTINCT season) FILTER (WHERE races > 0) AS seasons, CAST(sum(races) AS BIGINT) AS races, sum(points) AS points,
        CAST(sum(wins) AS BIGINT) AS wins, CAST(sum(podiums) AS BIGINT) AS podiums,
-       min(season) AS first_season, max(season) AS last_season
+       min(season) FILTER (WHERE races > 0) AS first_season, max(season) FILTER (WHERE races > 0) AS last_season
 FROM s GROUP BY driver_id"""

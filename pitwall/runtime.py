@@ -43,3 +43,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS or an object store)."""
     fs, p = _fs_path(spark, path)
     return bool(fs.exists(p))
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the entries of a folder, in order; none if it doesn't exist."""
+    fs, p = _fs_path(spark, path)
+    return sorted(str(entry.getPath()) for entry in fs.listStatus(p)) if fs.exists(p) else []
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, p = _fs_path(spark, path)
+    fs.create(p, True).close()
+
+
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made in the same run."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)

@@ -140,7 +140,42 @@ SESSION_TYPES = struct([
     T.StructField("awards_points", T.BooleanType()),
 ])
 
+LAKE_FILES = struct([
+    T.StructField("file_path", T.StringType()),
+    T.StructField("series_id", T.LongType()),
+    T.StructField("season", T.IntegerType()),
+    T.StructField("size_bytes", T.LongType()),
+    T.StructField("modified_at", T.TimestampType()),
+])
+
+PUBLISH_RUNS = struct([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("series_id", T.LongType()),
+    T.StructField("started_at", T.TimestampType()),
+    T.StructField("finished_at", T.TimestampType()),
+])
+
+PUBLISH_LOG = struct([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("delivery_id", T.LongType()),
+    *KEY_FIELDS,
+    T.StructField("event", T.StringType()),
+    T.StructField("error", T.StringType()),
+    T.StructField("logged_at", T.TimestampType()),
+])
+
+SCORING_TABLES = struct([
+    T.StructField("series_id", T.LongType()),
+    T.StructField("mode_code", T.StringType()),
+    T.StructField("place", T.IntegerType()),
+    T.StructField("points", T.DoubleType()),
+])
+
 TABLES = {
+    "lake_files": LAKE_FILES,
+    "publish_runs": PUBLISH_RUNS,
+    "publish_log": PUBLISH_LOG,
+    "scoring_tables": SCORING_TABLES,
     "racing_series": RACING_SERIES,
     "race_events": RACE_EVENTS,
     "race_sessions": RACE_SESSIONS,

@@ -12,7 +12,8 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["racing_series", "race_events", "race_sessions", "upstream_results", "deliveries",
-          "delivered_results", "lake_results", "teams", "session_types"]
+          "delivered_results", "lake_results", "teams", "session_types",
+          "lake_files", "publish_runs", "publish_log", "scoring_tables"]
 
 DUCK_TO_SPARK = {
     "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "BOOLEAN": "boolean",

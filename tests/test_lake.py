@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall import schemas
+from pitwall.operators import deliveries
 from pitwall.plans import lake, refresh
 from pitwall.schemas import KEY
 
@@ -141,3 +143,42 @@ def test_command_line_lists_jobs():
     jobs_by_name = available()
     assert "collect_results" in jobs_by_name and "landing_stream_publish" in jobs_by_name
     assert all(fn.__doc__ for fn in jobs_by_name.values())
+
+
+def test_stop_while_folders_are_replaced_loses_no_session(spark, work, monkeypatch):
+    """The old season folder is gone and the new one isn't there yet when the run stops."""
+    store = lake.lake_store(spark, f"{work}/lake")
+    store.write(union(rows(spark, A, ["x"]), rows(spark, C, ["y"])))
+
+    def stopped(self, stored, shuffle=True):
+        os.rename(f"{work}/lake/series_id=1/season=2021", f"{work}/taken-away")
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(lake.SessionStore, "_replace", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            store.write(rows(spark, A, ["x"], points=9.0))
+    restarted = lake.lake_store(spark, f"{work}/lake")
+    assert content(restarted, A) == [("x", 9.0)]
+    assert content(restarted, C) == [("y", 1.0)]
+
+
+def test_older_fetch_of_another_season_and_replayed_quarantine(spark, work):
+    """A delivery may hold a session of another season than its manifest says."""
+    manifest = "delivery_id long, series_id long, season int, fetched_at timestamp, declared_rows long"
+    new, old = dt.datetime(2022, 5, 2), dt.datetime(2022, 5, 1)
+    store = lake.lake_store(spark, f"{work}/lake")
+    delivered = union(rows(spark, A, ["new"], (1, new)), rows(spark, A, ["old"], (2, old)), rows(spark, B, ["z"], (3, new)))
+    for entry in [(1, 1, 2021, new, 1), (2, 1, 2022, old, 1), (3, 1, 2021, new, 5), (3, 1, 2021, new, 5)]:
+        refresh.publish_deliveries(spark.createDataFrame([entry], manifest), delivered, store, quarantine_path=f"{work}/bad")
+    assert content(store, A) == [("new", 1.0)]
+    assert content(store, B) == []
+    assert spark.read.parquet(f"{work}/bad").count() == 1
+
+
+def test_an_empty_delivery_that_declares_nothing_is_complete(spark):
+    manifest = spark.createDataFrame(
+        [(7, 1, 2021, ["R"], 0, 0)],
+        "delivery_id long, series_id long, season int, requested_modes array<string>, declared_rows long, declared_sessions int")
+    checked = deliveries.manifest_check(rows(spark, A, ["x"], (8, None)), manifest)
+    assert {r.delivery_id: r.complete for r in checked.collect()} == {7: True, 8: False}
