@@ -13,7 +13,6 @@ common prefix, and suffixes that are still together after 200 passes form a repe
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -248,20 +247,3 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove repeated passages of 200 bytes from all documents and return what was removed and a digest of the rest."""
     cleaned = remove_repeats(spark.read.parquet(f"{data_dir}/documents.parquet"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
-
-
-def removed_by_brute_force(texts: list[bytes], span: int = SPAN) -> list[bytes]:
-    """What should remain of a few small texts, found by counting all strings; for checks of other results."""
-    counts: dict[bytes, int] = {}
-    for text in texts:
-        for k in range(len(text) - span + 1):
-            digest = hashlib.blake2b(text[k : k + span], digest_size=12).digest()
-            counts[digest] = counts.get(digest, 0) + 1
-    left = []
-    for text in texts:
-        gone = np.zeros(len(text), bool)
-        for k in range(len(text) - span + 1):
-            if counts[hashlib.blake2b(text[k : k + span], digest_size=12).digest()] > 1:
-                gone[k : k + span] = True
-        left.append(np.frombuffer(text, np.uint8)[~gone].tobytes())
-    return left

@@ -244,6 +244,23 @@ def test_language_model_scores(docs, texts, empty):
     assert lm_score.score(empty, F.lit(True)).count() == 0
 
 
+def removed_by_brute_force(texts: list[bytes], span: int = repeated_spans.SPAN) -> list[bytes]:
+    """What should remain of a few small texts, found by counting all strings."""
+    counts: dict[bytes, int] = {}
+    for text in texts:
+        for k in range(len(text) - span + 1):
+            digest = hashlib.blake2b(text[k : k + span], digest_size=12).digest()
+            counts[digest] = counts.get(digest, 0) + 1
+    left = []
+    for text in texts:
+        gone = np.zeros(len(text), bool)
+        for k in range(len(text) - span + 1):
+            if counts[hashlib.blake2b(text[k : k + span], digest_size=12).digest()] > 1:
+                gone[k : k + span] = True
+        left.append(np.frombuffer(text, np.uint8)[~gone].tobytes())
+    return left
+
+
 @pytest.mark.parametrize("alphabet", ["ab", "abcdefgh é"])
 def test_repeats_against_brute_force(spark, empty, alphabet):
     rng = random.Random(alphabet)
@@ -252,7 +269,7 @@ def test_repeats_against_brute_force(spark, empty, alphabet):
     texts += [texts[0][:k] + passage[k : k + 260] + texts[1][k:] for k in (0, 40, 90, 150)]
     texts += [passage + passage, passage[:199], passage[:200], "x" * 450, "xy" * 300, texts[2], texts[2], None, ""]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
-    left = repeated_spans.removed_by_brute_force([(t or "").encode() for t in texts])
+    left = removed_by_brute_force([(t or "").encode() for t in texts])
     found = by_id(repeated_spans.remove_repeats(df))
     assert [bytes(r.kept) for r in found] == left
     assert all(r.n_removed == len((t or "").encode()) - len(x) for r, t, x in zip(found, texts, left, strict=True))
