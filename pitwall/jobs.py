@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from pitwall import runtime
 from pitwall.functions import durations, naming
-from pitwall.operators import approximate, audit, coverage, deliveries, enrich, quality, selection, standings
-from pitwall.plans import collect, lake as lake_ops, refresh
+from pitwall.operators import approximate, audit, coverage, deliveries, enrich, quality, selection, standings, titles
+from pitwall.plans import collect, lake as lake_ops, refresh, upkeep
 from pitwall.streaming import landing
 from pitwall.schemas import KEY, PAYLOAD, RESULT_COLUMNS
 from pitwall.sources.tables import Tables
@@ -447,3 +447,26 @@ def points_from_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def driver_team_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's spells with a team, in order."""
     return audit.team_spells(Tables(spark, data_dir).lake_results)
+
+
+def title_decided_round(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The round after which each season's champion could no longer be caught."""
+    t = Tables(spark, data_dir)
+    return titles.title_decided(t.lake_results, t.race_sessions, t.scoring_tables)
+
+
+def lake_gap_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled sessions that the lake lacks, and why."""
+    t = Tables(spark, data_dir)
+    return upkeep.lake_gaps(t.racing_series, t.race_sessions, t.upstream_results, t.delivered_results, t.lake_results,
+                            BACKFILL_SEASONS)
+
+
+def lake_correction_run(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Replace the lake's sessions whose results were corrected since; return the lake, marking replaced rows."""
+    t = Tables(spark, data_dir)
+    work = work or runtime.work_dir(spark, "corrections")
+    lake = imported_lake(spark, t.lake_results, f"{work}/lake")
+    replaced = upkeep.correct_lake(lake, t.upstream_results, t.race_sessions, t.race_events, f"{work}/replaced")
+    marked = lake.read().join(replaced.withColumn("replaced", F.lit(True)), KEY, "left")
+    return marked.select(*RESULT_COLUMNS, F.coalesce("replaced", F.lit(False)).alias("replaced"))
