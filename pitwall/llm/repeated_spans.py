@@ -5,10 +5,11 @@ anchor, so equal stretches have equal anchors at equal places. Only anchors that
 only the text around them (a window) is looked at further. Windows that are equal as a whole are repeats and are
 represented once.
 
-What is left are different windows around equal anchors. Small shards of them are sorted into Burrows-Wheeler
-transforms, and the transforms are merged by refining their interleaving: each pass over the transforms sorts the
-merged suffixes by one more byte without comparing them. The pass in which two neighbours part is the length of their
-common prefix, and suffixes that are still together after 200 passes form a repeated interval.
+What is left are different windows around equal anchors. Every string of 200 bytes in a window holds its whole anchor,
+so one symbol stands for the anchor there. Small shards of windows are sorted into Burrows-Wheeler transforms, and the
+transforms are merged by refining their interleaving: each pass over the transforms sorts the merged suffixes by two
+more bytes without comparing them. The pass in which two neighbours part tells the length of their common prefix, and
+suffixes of one anchor that are still together at the end form a repeated interval.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,11 +29,14 @@ from pitwall.llm.textbytes import _BASE, _INVERSE, Slice, _powers, mixed, slices
 #: Bytes of a repeat, and of an anchor.
 SPAN, ANCHOR = 200, 100
 
-#: Bytes of windows that are merged at a time, and in each shard.
-MERGED_BYTES, SHARD_BYTES = 1 << 20, 1 << 13
+#: Bytes of windows that are merged at a time (so few that they stay in a processor's cache), and in each shard.
+MERGED_BYTES, SHARD_BYTES = 1 << 17, 1 << 11
 
-#: Ends a window in a shard; UTF-8 has no such byte.
-END = 255
+#: Bytes of windows that are cut before they are handed on.
+CUT_BYTES = 1 << 22
+
+#: Stand for the anchor of a window and for its end; UTF-8 has no such bytes.
+MARK, END = 254, 255
 
 
 def anchors(part: Slice, span: int = SPAN, anchor: int = ANCHOR) -> dict[str, np.ndarray]:
@@ -89,25 +94,30 @@ def merge(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndar
     Suffixes are in one interval when their first ``depth`` bytes are equal.
     """
     joined = np.concatenate(transforms)
-    shard = np.repeat(np.arange(len(transforms), dtype=np.uint16), [len(t) for t in transforms])
-    row = np.arange(len(joined))
-    interval = np.zeros(len(joined), np.int32)
-    for _ in range(depth):
-        symbol = joined[row]
-        order = np.argsort(symbol, kind="stable")
-        symbol, before = symbol[order], interval[order]
-        parted = np.ones(len(joined), bool)
-        parted[1:] = (symbol[1:] != symbol[:-1]) | (before[1:] != before[:-1]) | (symbol[1:] == END)
+    n = len(joined)
+    shard = np.repeat(np.arange(len(transforms), dtype=np.uint32), [len(t) for t in transforms])
+    # The row of the suffix that begins one byte earlier, for every row.
+    earlier = np.empty(n, np.int32)
+    earlier[np.argsort(shard << np.uint32(8) | joined, kind="stable")] = np.arange(n, dtype=np.int32)
+    single = (joined, joined == END, earlier)
+    double = (joined[earlier].astype(np.uint16) << 8 | joined, single[1] | single[1][earlier], earlier[earlier])
+    row, interval, parted = np.arange(n, dtype=np.int32), np.zeros(n, np.int32), np.ones(n, bool)
+    intervals = 0
+    for symbols, ended, onward in [single] * (depth % 2) + [double] * (depth // 2):
+        order = np.argsort(symbols[row], kind="stable")
+        row, before = row[order], interval[order]
+        symbol = symbols[row]
+        parted[1:] = (symbol[1:] != symbol[:-1]) | (before[1:] != before[:-1]) | ended[row[1:]]
         interval = np.cumsum(parted, dtype=np.int32)
-        shard = shard[order]
-        row[np.argsort(shard, kind="stable")] = np.arange(len(joined))
-        if interval[-1] == len(joined):
-            break
+        row = onward[row]
+        if interval[-1] in (n, intervals):
+            break  # a pass that parts nothing is followed by none that does
+        intervals = interval[-1]
     return row, interval
 
 
-def repeated_starts(windows: list[bytes], origin: np.ndarray, several: np.ndarray, span: int = SPAN) -> list[np.ndarray]:
-    """For each window, where strings of ``span`` bytes start that also start elsewhere.
+def repeated_starts(windows: list[bytes], kind: np.ndarray, origin: np.ndarray, several: np.ndarray, length: int = SPAN - ANCHOR + 1) -> list[np.ndarray]:
+    """For each window, where strings of ``length`` symbols start that also start elsewhere in a window of its ``kind``.
 
     ``origin`` is a number for the place of each window's first byte in the corpus, so that a string seen through two
     overlapping windows isn't taken for two; ``several`` marks windows that the corpus holds more than once.
@@ -120,22 +130,23 @@ def repeated_starts(windows: list[bytes], origin: np.ndarray, several: np.ndarra
         shards[-1].append(number)
         size += len(window) + 1
     made = [transform([windows[k] for k in shard]) for shard in shards]
-    row, interval = merge([t for t, _ in made], span)
+    row, interval = merge([t for t, _ in made], length)
     lengths = np.array([len(w) + 1 for w in windows])
     starts = np.cumsum(lengths) - lengths
     shard_starts = np.cumsum([0, *(len(t) for t, _ in made)])[:-1]
     place = np.concatenate([p + s for (_, p), s in zip(made, shard_starts, strict=True)])[row]
     window = np.searchsorted(starts, place, "right") - 1
     offset = place - starts[window]
-    full = offset + span < lengths[window]
-    place, window, offset, interval = (x[full] for x in (place, window, offset, interval))
+    full = np.flatnonzero(offset + length < lengths[window])
     found = [np.zeros(0, np.int64)] * len(windows)
-    if not len(place):
+    if not len(full):
         return found
-    heads = np.flatnonzero(np.diff(interval, prepend=-1))
+    full = full[np.lexsort((kind[window[full]], interval[full]))]
+    window, offset, interval = (x[full] for x in (window, offset, interval))
+    heads = np.flatnonzero((np.diff(interval, prepend=-1) != 0) | (np.diff(kind[window], prepend=-1) != 0))
     source = origin[window] + offset
     repeated = (np.minimum.reduceat(source, heads) != np.maximum.reduceat(source, heads)) | np.logical_or.reduceat(several[window], heads)
-    hit = np.repeat(repeated, np.diff(np.append(heads, len(place))))
+    hit = np.repeat(repeated, np.diff(np.append(heads, len(full))))
     order = np.lexsort((offset[hit], window[hit]))
     own, at = window[hit][order], offset[hit][order]
     for number, some in zip(*np.unique(own, return_index=True), strict=True):
@@ -181,23 +192,38 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield from table.append_column("many", pa.array(many)).append_column("compare", pa.array(mixed_group & head)).take(pa.array(take)).to_batches()
 
     repeated = stored(found.repartition(n_parts, "anchor").sortWithinPartitions("anchor", "window").mapInArrow(sift, f"{columns}, many boolean, compare boolean"), "repeated-anchors")
-    chosen = repeated.where("compare").select("anchor", "row", "at", "before", "after", "many")
-    cut = F.expr("substring(encode(text, 'UTF-8'), at - before + 1, before + after)").alias("bytes")
-    windows = chosen.join(texts.select("row", "text"), "row").select("anchor", "row", (F.col("at") - F.col("before")).alias("low"), "many", cut)
+    around = F.collect_list(F.struct("anchor", "at", "before", "after", "many")).alias("around")
+    chosen = repeated.where("compare").groupBy("row").agg(around)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import xxhash
+
+        waiting, size = [], 0
+        for batch in batches:
+            for row, text, own in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
+                data = text.as_py()
+                for anchor, at, before, after, many in zip(*(own.values.field(k).to_pylist() for k in range(5)), strict=True):
+                    window = b"%b%c%b" % (data[at - before : at], MARK, data[at + ANCHOR : at + after])
+                    # A second hash of the anchor, so that the first one alone needn't be trusted.
+                    waiting.append((anchor, xxhash.xxh64_intdigest(data[at : at + ANCHOR]) >> 1, row, at - before, many, window))
+                    size += len(window)
+                    if size > CUT_BYTES:
+                        yield _batch(waiting)
+                        waiting, size = [], 0
+        if waiting:
+            yield _batch(waiting)
+
+    windows = chosen.join(texts.select("row", F.col("text").cast("binary").alias("text")), "row").select("row", "text", "around").mapInArrow(
+        cut, "anchor long, second long, row long, low int, many boolean, window binary")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.Table] = []
         for table, bounds in whole_groups(batches):
-            low = 0
-            for high in bounds[1:]:
-                if high == len(table) or sum(t.nbytes for t in waiting) + table.slice(low, high - low).nbytes > MERGED_BYTES:
-                    waiting.append(table.slice(low, high - low))
-                    low = high
-                    if sum(t.nbytes for t in waiting) > MERGED_BYTES:
-                        yield from _compared(pa.concat_tables(waiting))
-                        waiting = []
-        if waiting:
-            yield from _compared(pa.concat_tables(waiting))
+            ends = np.cumsum(pa.compute.binary_length(table.column("window")).to_numpy(), dtype=np.int64)[bounds[1:] - 1]
+            low = done = 0
+            for high, end in zip(bounds[1:], ends, strict=True):
+                if end - done > MERGED_BYTES or high == len(table):
+                    yield from _compared(table.slice(low, high - low))
+                    low, done = high, end
 
     partly = windows.repartition(n_parts, "anchor").sortWithinPartitions("anchor").mapInArrow(compare, "row long, low int, high int")
     whole = repeated.where("many").select("row", (F.col("at") - F.col("before")).alias("low"), (F.col("at") + F.col("after")).alias("high"))
@@ -226,11 +252,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return joined.mapInArrow(remove, f"id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_col)
 
 
+def _batch(windows: list[tuple]) -> pa.RecordBatch:
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.binary()]
+    columns = [pa.array(column, kind) for column, kind in zip(zip(*windows, strict=True), types, strict=True)]
+    return pa.RecordBatch.from_arrays(columns, ["anchor", "second", "row", "low", "many", "window"])
+
+
 def _compared(table: pa.Table) -> Iterator[pa.RecordBatch]:
     """Repeated spans of the windows that occur once, as rows of text, start and end."""
     row, low = table.column("row").to_numpy(), table.column("low").to_numpy().astype(np.int64)
     several = table.column("many").to_numpy().astype(bool)
-    starts = repeated_starts(table.column("bytes").to_pylist(), (row << np.int64(28)) + low, several)
+    anchor = np.stack([table.column("anchor").to_numpy(), table.column("second").to_numpy()], 1)
+    kind = np.unique(anchor, axis=0, return_inverse=True)[1].reshape(-1)
+    starts = repeated_starts(table.column("window").to_pylist(), kind, (row << np.int64(28)) + low, several)
     out = []
     for k in np.flatnonzero(~several):
         at = starts[k]
