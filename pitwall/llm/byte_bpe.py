@@ -24,8 +24,11 @@ from pitwall.llm.textbytes import slices
 #: How texts are split before encoding: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Bytes of text per block.
-BLOCK_BYTES = 1 << 23
+#: Bytes of text per block. Larger blocks repeat fewer words.
+BLOCK_BYTES = 3 << 23
+
+#: Separates words in a list; UTF-8 has no such byte.
+BETWEEN = b"\xff"
 
 #: Distinct words whose ids a task remembers at once.
 REMEMBERED = 500_000
@@ -51,7 +54,11 @@ def _unpack(packed: bytes, n: int) -> np.ndarray:
 
 
 def _split_blocks(docs: DataFrame, n_parts: int) -> DataFrame:
-    """Blocks of texts: their ids, words per text, packed positions, and distinct words by the part they hash to."""
+    """Blocks of texts: their ids, words per text, packed positions, and distinct words by the part they hash to.
+
+    Positions number the words by first appearance, so common words have small numbers, which pack well; ``places``
+    says where each number stands in the lists of words.
+    """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import regex
@@ -67,30 +74,31 @@ def _split_blocks(docs: DataFrame, n_parts: int) -> DataFrame:
                     words = find(part.data[start:end].tobytes().decode())
                     lengths.append(len(words))
                     numbers.append(np.fromiter((index.setdefault(w, len(index)) for w in words), np.uint32, len(words)))
-                words = list(index)
-                home = np.fromiter((zlib.crc32(w.encode()) % n_parts for w in words), np.int64, len(words))
+                words = [w.encode() for w in index]
+                home = np.fromiter((zlib.crc32(w) % n_parts for w in words), np.int64, len(words))
                 order = np.argsort(home, kind="stable")
                 place = np.zeros(len(words), np.uint32)
                 place[order] = np.arange(len(words))
-                cuts = np.searchsorted(home[order], np.arange(n_parts + 1)).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(cuts), pa.array(words, pa.string()).take(pa.array(order)))
-                packed = _pack(place[np.concatenate([*numbers, np.zeros(0, np.uint32)])])
+                cuts = np.searchsorted(home[order], np.arange(n_parts + 1)).tolist()
+                words = [words[k] for k in order.tolist()]
+                lists = [zlib.compress(BETWEEN.join(words[a:b])) if b > a else b"" for a, b in zip(cuts, cuts[1:])]
                 own = batch.column(0).slice(part.first, len(part.ends))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([block]),
                         pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), own),
                         pa.array([lengths], pa.list_(pa.int32())),
-                        pa.array([packed], pa.binary()),
-                        pa.ListArray.from_arrays(pa.array([0, n_parts], pa.int32()), lists),
+                        pa.array([_pack(np.concatenate([*numbers, np.zeros(0, np.uint32)]))], pa.binary()),
+                        pa.array([_pack(place)], pa.binary()),
+                        pa.array([lists], pa.list_(pa.binary())),
                     ],
-                    ["block", "ids", "lengths", "positions", "words"],
+                    ["block", "ids", "lengths", "positions", "places", "words"],
                 )
                 block += 1
 
     id_type = docs.schema["id"].dataType.simpleString()
     return docs.mapInArrow(
-        split, f"block long, ids array<{id_type}>, lengths array<int>, positions binary, words array<array<string>>"
+        split, f"block long, ids array<{id_type}>, lengths array<int>, positions binary, places binary, words array<binary>"
     )
 
 
@@ -111,21 +119,21 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
         import tiktoken
 
         encoding = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.value, special_tokens={})
-        known: dict[str, list[int]] = {}
+        known: dict[bytes, list[int]] = {}
         for batch in batches:
-            tokens, sizes = [], []
+            tokens, sizes, counts = [], [], []
             for words in batch.column(2):
                 own = []
-                for word in words.as_py():
+                for word in zlib.decompress(words.as_py()).split(BETWEEN):
                     ids = known.get(word)
                     if ids is None:
                         if len(known) >= REMEMBERED:
                             known.clear()
-                        ids = known[word] = encoding.encode_ordinary(word)
+                        ids = known[word] = encoding.encode_ordinary(word.decode())
                     own.append(ids)
+                counts.append(len(own))
                 sizes.append(_pack(np.fromiter(map(len, own), np.uint32, len(own))))
                 tokens.append(_pack(np.fromiter((i for ids in own for i in ids), np.uint32)))
-            counts = [len(words) for words in batch.column(2)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(counts, pa.int32()), pa.array(sizes, pa.binary()),
                  pa.array(tokens, pa.binary())],
@@ -136,8 +144,9 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
         group = group.sort_by("part").to_pylist()
         texts, encoded = group[0], group[1:]
         counts = np.array(texts["lengths"], np.int64)
-        positions = _unpack(texts["packed"], int(counts.sum()))
         sizes = [_unpack(x["sizes"], x["n_words"]) for x in encoded]
+        places = _unpack(texts["places"], sum(map(len, sizes)))
+        positions = places[_unpack(texts["packed"], int(counts.sum()))]
         tokens = [_unpack(x["packed"], int(n.sum())) for x, n in zip(encoded, sizes, strict=True)]
         offsets = np.zeros(sum(map(len, sizes)) + 1, np.int64)
         np.cumsum(np.concatenate([*sizes, np.zeros(0, np.uint32)]), out=offsets[1:])
@@ -153,11 +162,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     from pyspark.sql.pandas.types import to_arrow_schema
 
     output = to_arrow_schema(spark.createDataFrame([], f"id {id_type}, tokens array<int>").schema)
-    words = blocks.select("block", F.posexplode("words").alias("part", "words")).where(F.size("words") > 0)
+    words = blocks.select("block", F.posexplode("words").alias("part", "words")).where(F.length("words") > 0)
     returned = words.repartition(n_parts, "part").mapInArrow(
         encode_words, "block long, part int, n_words int, sizes binary, packed binary"
     )
-    texts = blocks.select("block", F.lit(-1).alias("part"), F.col("positions").alias("packed"), "ids", "lengths")
+    texts = blocks.select("block", F.lit(-1).alias("part"), F.col("positions").alias("packed"), "places", "ids", "lengths")
     together = texts.unionByName(returned, allowMissingColumns=True)
     encoded = together.groupBy("block").applyInArrow(assemble, f"id {id_type}, tokens array<int>")
     return encoded.withColumnRenamed("id", id_col)
