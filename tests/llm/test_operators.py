@@ -244,6 +244,26 @@ def test_language_model_scores(docs, texts, empty):
     assert lm_score.score(empty, F.lit(True)).count() == 0
 
 
+def test_language_model_learns_rare_scripts(spark):
+    """A script whose bytes are far from the commonest is predicted as well as it was learned."""
+    rng = random.Random(3)
+    usual = ["".join(chr(rng.randint(32, 126)) for _ in range(2000)) for _ in range(20)]  # made-up noise
+    rare = " ".join(["დილა მშვიდობისა", "მდინარე და ქვა", "ბაღის ფანჯარა"] * 3)
+    rows = [(k, t, True) for k, t in enumerate([*usual, *[rare] * 5])] + [(100, rare, False)]
+    row = lm_score.score(spark.createDataFrame(rows, "doc_id long, text string, training boolean"), F.col("training")).where("held_out").first()
+    assert -row.score / log10(2) / row.n_bytes < 2
+
+
+def test_contexts_are_counted_apart():
+    """Every context has counts of its own, however many there are."""
+    code = lm_score.Code(np.ones(256))
+    contexts = np.arange(200_000, dtype=np.uint64)
+    symbols = contexts * np.uint64(7) % np.uint64(256)
+    odds = lm_score.path_odds(contexts << np.uint64(8) | symbols, np.full(len(contexts), 5), code)
+    signs = code.sign[lm_score._ranges(code.first[symbols.astype(int)], code.length[symbols.astype(int)])]
+    assert (odds * signs == round(log10(5.2 / 0.2) / log10(np.e) * lm_score.SCALE)).all()
+
+
 def removed_by_brute_force(texts: list[bytes], span: int = repeated_spans.SPAN) -> list[bytes]:
     """What should remain of a few small texts, found by counting all strings."""
     counts: dict[bytes, int] = {}
