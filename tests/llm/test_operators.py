@@ -27,6 +27,7 @@ from pitwall.llm import (
     token_counts,
     toxicity,
 )
+from pitwall.llm.textbytes import Slice
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, run int, digest string"
 
@@ -264,6 +265,32 @@ def test_contexts_are_counted_apart():
     assert (odds * signs == round(log10(5.2 / 0.2) / log10(np.e) * lm_score.SCALE)).all()
 
 
+def test_mixing_weights_learn_from_every_bit_of_a_text():
+    """Costs equal those of a plain loop over all bits, also far into a long text."""
+    rng = random.Random(8)
+    data = [sentence(rng, n).encode() for n in (400, 1, 30)]
+    ends = np.cumsum([len(x) for x in data])
+    part = Slice(0, np.frombuffer(b"".join(data), np.uint8), np.append(0, ends[:-1]), ends)
+    code = lm_score.Code(np.bincount(part.data, minlength=256).astype(float))
+    symbols = code.symbol[part.data]
+    odds = np.random.default_rng(8).integers(-30, 30, 5000).astype(np.int8)
+    contexts = [np.random.default_rng(k).integers(0, 4900, len(symbols)) for k in range(3)]
+    matches, expected = lm_score._matches(part, part.data, symbols), []
+    for start, end in zip(part.starts, part.ends, strict=True):
+        weights, cost = np.tile(lm_score.FIRST_WEIGHTS, (lm_score.GATES, 1)), 0.0
+        for at in range(start, end):
+            for k in range(code.length[symbols[at]]):
+                node, sign = code.node[code.first[symbols[at]] + k], code.sign[code.first[symbols[at]] + k]
+                side = code.side[matches[at] + 1 + 257 * node]
+                own = weights[2 * abs(side) + (node > 0)]
+                signal = sign * np.array([*(odds[c[at] + k] / lm_score.SCALE for c in contexts), side * lm_score.MATCH_ODDS])
+                chance = 1 / (1 + np.exp(-own @ signal))
+                own += lm_score.RATE * (1 - chance) * signal
+                cost += np.log(chance)
+        expected.append(cost)
+    assert lm_score.text_costs(part, symbols, contexts, code, odds) == pytest.approx(expected, rel=1e-4)
+
+
 def removed_by_brute_force(texts: list[bytes], span: int = repeated_spans.SPAN) -> list[bytes]:
     """What should remain of a few small texts, found by counting all strings."""
     counts: dict[bytes, int] = {}
