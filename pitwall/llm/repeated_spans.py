@@ -264,7 +264,9 @@ def _compared(table: pa.Table) -> Iterator[pa.RecordBatch]:
     several = table.column("many").to_numpy().astype(bool)
     anchor = np.stack([table.column("anchor").to_numpy(), table.column("second").to_numpy()], 1)
     kind = np.unique(anchor, axis=0, return_inverse=True)[1].reshape(-1)
-    starts = repeated_starts(table.column("window").to_pylist(), kind, (row << np.int64(28)) + low, several)
+    # Row numbers are sparse and use all bits; counted anew, they leave room for the place in the text.
+    text = np.unique(row, return_inverse=True)[1].astype(np.int64)
+    starts = repeated_starts(table.column("window").to_pylist(), kind, (text << np.int64(32)) + low, several)
     out = []
     for k in np.flatnonzero(~several):
         at = starts[k]

@@ -323,6 +323,15 @@ def test_repeats_against_brute_force(spark, empty, alphabet):
     assert repeated_spans.remove_repeats(empty).count() == 0
 
 
+def test_repeats_at_equal_places_of_distant_partitions(spark):
+    rng = random.Random(6)
+    noise = ["".join(rng.choice("abcdefgh") for _ in range(500)) for _ in range(9)]
+    passage = "".join(rng.choice("abcdefgh") for _ in range(200))
+    texts = [t[:150] + passage + t[150:] if k in (0, 8) else t for k, t in enumerate(noise)]
+    rows = spark.createDataFrame(spark.sparkContext.parallelize(list(enumerate(texts)), 9), "doc_id long, text string")
+    assert [bytes(r.kept).decode() for r in by_id(repeated_spans.remove_repeats(rows))] == noise
+
+
 def test_merged_transforms_equal_a_full_sort():
     windows = [b"banana", b"bandana", b"anagram", b"nab"]
     made = [repeated_spans.transform([w]) for w in windows]
