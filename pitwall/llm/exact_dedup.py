@@ -92,9 +92,15 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay when every group of equal texts keeps one document."""
-    dropped = mark_copies(docs, id_col, text_col).where(~F.col("kept")).select(F.col(id_col).alias("dropped_id"))
-    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["dropped_id"]), "left_anti")
+    """The rows of ``docs`` that stay when every group of equal texts keeps one row, with the largest id.
+
+    Rows are told apart by a stored number, so ids may be missing or repeat.
+    """
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    key = F.struct(F.col(id_col).alias("id"), F.col("_row").alias("row"))
+    marked = mark_copies(numbered.select(key.alias("key"), F.col(text_col).alias("text")), "key", "text")
+    dropped = marked.where(~F.col("kept")).select(F.col("key.row").alias("_row"))
+    return numbered.join(dropped, "_row", "left_anti").drop("_row")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -194,13 +194,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay when every group of near-duplicates keeps the document with the smallest id.
+    """The rows of ``docs`` that stay when every group of near-duplicates keeps one row, with the smallest id.
 
-    Rows that share an id stay or go together; rows without an id stay.
+    Rows are told apart by a stored number, so ids may repeat. A row without an id stays only if its group has no id.
     """
-    marked = near_duplicates(docs, id_col, text_col)
-    dropped = marked.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("dropped_id"))
-    return docs.join(dropped, docs[id_col] == dropped["dropped_id"], "left_anti")
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    marked = near_duplicates(numbered, "_row", text_col).join(numbered.select("_row", F.col(id_col).alias("id")), "_row")
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", F.col("_row").alias("row")))
+    kept = marked.groupBy("component_id").agg(first.alias("first")).select(F.col("first.row").alias("_row"))
+    return numbered.join(kept, "_row", "left_semi").drop("_row")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,6 +90,15 @@ def test_exact_copies_with_null_and_repeated_ids(spark):
     assert found == [(1, 1, 3, True), (1, 1, 3, True), (None, 1, 3, False), (None, None, 1, True)]
 
 
+@pytest.mark.parametrize(("stay", "kept_id"), [(exact_dedup.without_copies, 2), (simhash.without_near_duplicates, 1)])
+def test_one_row_of_each_text_stays_whatever_the_ids(spark, stay, kept_id):
+    a, b, c, d, e = (sentence(random.Random(k), 60) for k in range(5))
+    rows = [(1, a), (1, b), (2, a), (3, c), (3, c), (None, d), (None, d), (None, e)]
+    found = stay(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.text, r.doc_id) for r in found if r.doc_id) == sorted([(a, kept_id), (b, 1), (c, 3)])
+    assert sorted(r.text for r in found if not r.doc_id) == sorted([d, e])
+
+
 def test_language_of_held_out_texts(spark, empty):
     rng = random.Random(1)
     german = "der die und nicht fenster morgen straße über grün langsam".split()
