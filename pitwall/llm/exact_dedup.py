@@ -1,9 +1,9 @@
-"""Exact duplicate texts, found by merging sorted runs of digests in a tree.
+"""Exact duplicate texts, found by merging runs of digests in a tree.
 
 Every input partition turns its texts into one run: a row per distinct digest with the
 identifier to keep and the number of copies. Runs then meet in rounds; in each round
-``FAN_IN`` neighbouring runs are merged into one, which again holds one row per digest, sorted
-by digest. A text with very many copies therefore shrinks to one row per run before it travels,
+``FAN_IN`` neighbouring runs are merged into one, which again holds one row per digest.
+A text with very many copies therefore shrinks to one row per run before it travels,
 and no task ever sees more than ``FAN_IN`` rows of it. The answer goes back down the same way:
 first to the runs, then to the documents of each run.
 
@@ -63,7 +63,6 @@ def merge_runs(runs: DataFrame) -> DataFrame:
             runs.withColumn("run", F.expr(f"run div {FAN_IN}"))
             .groupBy("run", *KEY)
             .agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
-            .sortWithinPartitions("digest")
         )
     return runs.drop("run")
 
