@@ -19,6 +19,7 @@ from pitwall.operators import approximate, audit, coverage, deliveries, enrich,
 from pitwall.plans import collect, lake as lake_ops, refresh, upkeep
 from pitwall.streaming import landing
 from pitwall.schemas import KEY, PAYLOAD, RESULT_COLUMNS
+from pitwall.sources import flat
 from pitwall.sources.tables import Tables
 
 UPSTREAM_COLUMNS = KEY + PAYLOAD
@@ -346,7 +347,7 @@ def approx_team_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def imported_lake(spark: SparkSession, lake_results: DataFrame, path: str) -> lake_ops.SessionStore:
     """A session store at ``path`` holding the rows of an existing lake table."""
     lake = lake_ops.lake_store(spark, path)
-    lake_ops.import_lake(lake_results, lake)
+    lake.write(lake_results)
     return lake
 
 
@@ -425,6 +426,13 @@ def landing_stream_publish(spark: SparkSession, data_dir: str, work: str | None
     return lake_ops.lake_view(lake)
 
 
+def flat_lake_export(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Export the lake as one flat file per session below its series' lake root; return the files read back."""
+    t = Tables(spark, data_dir)
+    work = work or runtime.work_dir(spark, "export")
+    return flat.export_flat_lake(t.lake_results, t.racing_series, f"{work}/flat-lake")
+
+
 # --- audits ------------------------------------------------------------------
 
 def publish_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -459,14 +467,15 @@ def lake_gap_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scheduled sessions that the lake lacks, and why."""
     t = Tables(spark, data_dir)
     return upkeep.lake_gaps(t.racing_series, t.race_sessions, t.upstream_results, t.delivered_results, t.lake_results,
-                            BACKFILL_SEASONS)
+                            upkeep.scheduled_seasons(t.race_sessions))
 
 
 def lake_correction_run(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Replace the lake's sessions whose results were corrected since; return the lake, marking replaced rows."""
     t = Tables(spark, data_dir)
     work = work or runtime.work_dir(spark, "corrections")
-    lake = imported_lake(spark, t.lake_results, f"{work}/lake")
+    lake = lake_ops.SessionStore(spark, f"{work}/lake")  # a folder per session, so that only corrected ones are written
+    lake.write(t.lake_results)
     replaced = upkeep.correct_lake(lake, t.upstream_results, t.race_sessions, t.race_events, f"{work}/replaced")
     marked = lake.read().join(replaced.withColumn("replaced", F.lit(True)), KEY, "left")
     return marked.select(*RESULT_COLUMNS, F.coalesce("replaced", F.lit(False)).alias("replaced"))

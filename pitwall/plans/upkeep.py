@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators import enrich, quality
 from pitwall.plans import collect
-from pitwall.plans.lake import SessionStore
+from pitwall.plans.store import SessionStore, to_stored
 from pitwall.schemas import KEY, PAYLOAD, RESULT_COLUMNS
 
 
@@ -31,17 +32,27 @@ def lake_gaps(series: DataFrame, sessions: DataFrame, results: DataFrame, delive
     return missing.select(*KEY, "session_ts", reason.alias("reason"))
 
 
-def correct_lake(lake: SessionStore, results: DataFrame, sessions: DataFrame, events: DataFrame, report_path: str) -> DataFrame:
+def scheduled_seasons(sessions: DataFrame) -> range:
+    """All seasons from the first to the last one of the schedule."""
+    ends = sessions.agg(F.min("season").alias("first"), F.max("season").alias("last")).first()
+    return range(0) if ends["first"] is None else range(ends["first"], ends["last"] + 1)
+
+
+def correct_lake(lake: SessionStore, results: DataFrame, sessions: DataFrame, events: DataFrame, report_path: str,
+                 as_of: dt.datetime | None = None) -> DataFrame:
     """Replace, whole, the lake's sessions whose results the source has changed since; return their keys.
 
     The keys are stored at ``report_path`` before anything is written. Sessions that the source or the schedule no
-    longer lists stay as they are, and none are added. A second run finds nothing to replace.
+    longer lists stay as they are, and none are added. A second run finds nothing to replace. Corrected sessions count
+    as fetched ``as_of`` (now by default), so an older staged copy never undoes them.
     """
+    as_of = as_of or dt.datetime.now(dt.timezone.utc)
     changed = quality.missed_corrections(lake.read(), results).where(F.col("kind") == "changed").select(*KEY)
     changed.join(sessions, KEY, "left_semi").write.mode("overwrite").parquet(report_path)
     replaced = results.sparkSession.read.schema(changed.schema).parquet(report_path)
     details = enrich.session_metadata(sessions, events).join(replaced, KEY, "left_semi")
-    lake.write(enrich.with_metadata(results.select(*KEY, *PAYLOAD), details))
+    corrected = enrich.with_metadata(results.select(*KEY, *PAYLOAD), details)
+    lake.write(to_stored(corrected, fetched_at=as_of, published_at=as_of))
     return replaced
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 
 from pitwall import schemas
 from pitwall.operators import deliveries
-from pitwall.plans import lake, refresh
+from pitwall.plans import lake, refresh, upkeep
 from pitwall.schemas import KEY
+from pitwall.sources import flat
 
 UTC = dt.timezone.utc
 FIELDS = schemas.struct(schemas.KEY_FIELDS + schemas.PAYLOAD_FIELDS + schemas.ADDED_FIELDS
@@ -49,9 +51,9 @@ A, B, C = (1, 2021, 1, "R"), (1, 2021, 2, "R"), (1, 2021, 3, "S")
 
 
 class RejectRoundTwo(lake.LakeTarget):
-    def write(self, df, shuffle=True):
-        guard = F.when(F.col("round_no") == 2, F.raise_error(F.lit("rejected"))).otherwise(F.lit(True))
-        super().write(df.where(guard), shuffle)
+    def write(self, df, folder):
+        guard = F.when(F.col("round_no") == 2, F.raise_error(F.lit("round 2 is locked"))).otherwise(F.lit(True))
+        super().write(df.where(guard), folder)
 
 
 @pytest.fixture
@@ -78,10 +80,10 @@ def test_failed_session_stays_staged_and_publishes_later(spark, work):
     area = lake.StagingArea(spark, f"{work}/staging")
     v = (10, dt.datetime(2024, 1, 1, tzinfo=UTC))
     area.stage(union(rows(spark, A, ["a"], v), rows(spark, B, ["b"], v), rows(spark, C, ["c", "c"], v)))
-    first = lake.publish_staging(area, store, f"{work}/status1", RejectRoundTwo(store))
-    status = {tuple(r[c] for c in KEY): (r["ok"], r["attempts"]) for r in first.status.collect()}
+    first = lake.publish_staging(area, store, f"{work}/status1", RejectRoundTwo())
+    status = {tuple(r[c] for c in KEY): (r["ok"], r["attempts"], r["error"]) for r in first.status.collect()}
     assert status[A][0] and status[C][0] and not status[B][0]
-    assert status[B][1] >= 2
+    assert status[B][1] >= 2 and status[B][2] == "round 2 is locked" and status[A][2] is None
     assert {tuple(r[c] for c in KEY) for r in area.pending().collect()} == {B}
     second = lake.publish_staging(area, store, f"{work}/status2")
     assert [r["ok"] for r in second.status.collect()] == [True]
@@ -127,7 +129,7 @@ def test_null_keys_are_never_stored(spark, work):
     bad = rows(spark, (1, None, 3, "R"), ["a"])
     with pytest.raises(Exception):
         store.write(bad)
-    assert not store.exists() or store.read().count() == 0
+    assert store.read().count() == 0
 
 
 def test_season_grain_staging_replaces_sessions_whole(spark, work):
@@ -145,24 +147,99 @@ def test_command_line_lists_jobs():
     assert all(fn.__doc__ for fn in jobs_by_name.values())
 
 
-def test_stop_while_folders_are_replaced_loses_no_session(spark, work, monkeypatch):
+def season_folder_lost(store, stored):
     """The old season folder is gone and the new one isn't there yet when the run stops."""
-    store = lake.lake_store(spark, f"{work}/lake")
-    store.write(union(rows(spark, A, ["x"]), rows(spark, C, ["y"])))
+    for season in (2021, 2022):
+        folder = f"{store.path}/series_id=1/season={season}"
+        if os.path.exists(folder) and stored.where(F.col("season") == season).count():
+            os.rename(folder, tempfile.mkdtemp(prefix="pitwall-taken-") + "/season")
+    raise OSError("storage is away")
 
-    def stopped(self, stored, shuffle=True):
-        os.rename(f"{work}/lake/series_id=1/season=2021", f"{work}/taken-away")
-        raise KeyboardInterrupt
 
+def failed_write(store, monkeypatch, df):
     with monkeypatch.context() as patch:
-        patch.setattr(lake.SessionStore, "_replace", stopped)
-        with pytest.raises(KeyboardInterrupt):
-            store.write(rows(spark, A, ["x"], points=9.0))
+        patch.setattr(lake.SessionStore, "_replace", season_folder_lost)
+        with pytest.raises(OSError):
+            store.write(df)
+
+
+def test_stop_while_folders_are_replaced_loses_no_session(spark, work, monkeypatch):
+    store = lake.lake_store(spark, f"{work}/lake")
+    store.write(union(rows(spark, A, ["x"]), rows(spark, C, ["y"])))
+    failed_write(store, monkeypatch, rows(spark, A, ["x"], points=9.0))
     restarted = lake.lake_store(spark, f"{work}/lake")
+    assert content(restarted, A) == [("x", 9.0)]  # read before anything is repaired
+    restarted.recover()
     assert content(restarted, A) == [("x", 9.0)]
     assert content(restarted, C) == [("y", 1.0)]
 
 
+def test_a_failed_replacement_never_returns_over_newer_sessions(spark, work, monkeypatch):
+    """Writes go on after a failure, in the same run and in a later one."""
+    other = (1, 2022, 1, "R")
+    store = lake.lake_store(spark, f"{work}/lake")
+    store.write(union(rows(spark, A, ["x"]), rows(spark, other, ["o"])))
+    failed_write(store, monkeypatch, rows(spark, A, ["x"], points=2.0))
+    store.write(union(rows(spark, A, ["x"], points=3.0), rows(spark, B, ["b"])))
+    failed_write(store, monkeypatch, rows(spark, other, ["o"], points=5.0))
+    for _ in range(2):
+        reopened = lake.lake_store(spark, f"{work}/lake")
+        assert content(reopened, A) == [("x", 3.0)]
+        assert content(reopened, B) == [("b", 1.0)]
+        assert content(reopened, other) == [("o", 5.0)]
+        reopened.write(rows(spark, C, ["c"]))
+
+
+def test_several_unfinished_replacements_are_put_in_place_in_order(spark, work):
+    """Records as two stopped runs would leave them, numbered 9 and 10."""
+    store = lake.lake_store(spark, f"{work}/lake")
+    store.write(rows(spark, A, ["x"]))
+    for number, points in ((9, 9.0), (10, 10.0)):
+        lake.to_stored(rows(spark, A, ["x"], points=points)).write.parquet(f"{work}/lake/_replacing/{number:09d}-z/rows")
+    assert content(store, A) == [("x", 10.0)]
+    store.write(rows(spark, B, ["b"]))
+    assert content(store, A) == [("x", 10.0)]
+    assert content(store, B) == [("b", 1.0)]
+
+
+def test_cleared_copies_leave_the_staging_files(spark, work):
+    """Several copies of a session wait side by side, one has no fetch time."""
+    area = lake.StagingArea(spark, f"{work}/staging", lake.DELIVERY_GRAIN)
+    day = [dt.datetime(2024, 1, d, tzinfo=UTC) for d in (1, 2, 3)]
+    area.stage(union(rows(spark, A, ["old"], (1, day[0])), rows(spark, B, ["b", "b"], (1, day[0])),
+                     rows(spark, A, ["new"], (2, day[1])), rows(spark, C, ["c"], (2, None)), rows(spark, B, ["b"], (3, day[2]))))
+    assert sorted(r["driver_id"] for r in area.pending().collect()) == ["b", "c", "new"]
+    held = union(rows(spark, A, ["new"]), rows(spark, C, ["other"]))
+    report = {r["delivery_id"]: tuple(r)[1:] for r in lake.clean_staging(area, held, f"{work}/report1").collect()}
+    assert report == {1: (2, 2, 0, 0), 2: (2, 0, 1, 1), 3: (1, 0, 0, 1)}
+    assert sorted(r["driver_id"] for r in area.copies().collect()) == ["b", "c"]
+    on_disk = spark.read.option("recursiveFileLookup", True).schema(schemas.STORED).parquet(f"{work}/staging")
+    assert sorted(r["driver_id"] for r in on_disk.collect()) == ["b", "c"]
+    again = {r["delivery_id"]: tuple(r)[1:] for r in lake.clean_staging(area, held, f"{work}/report2").collect()}
+    assert again == {2: (1, 0, 0, 1), 3: (1, 0, 0, 1)}
+    later = lake.StagingArea(spark, f"{work}/staging", lake.DELIVERY_GRAIN)  # another run keeps files it didn't make
+    later.clear(later.copies().select(*KEY, *schemas.VERSION))
+    assert later.copies().count() == 0 and len(later.retired()) == 1
+
+
+def test_a_batch_reads_the_landing_rows_once(spark, work):
+    """A counter in the rows' way tells how often they are read."""
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    store = lake.lake_store(spark, f"{work}/lake")
+    delivered = union(rows(spark, A, ["a", "b"], (1, None)), rows(spark, B, ["c"], (2, None))).drop("fetched_at")
+    manifests = spark.createDataFrame([(1, dt.datetime(2024, 1, 1), 2), (2, dt.datetime(2024, 1, 2), 1)],
+                                      "delivery_id long, fetched_at timestamp, declared_rows long")
+    refresh.publish_deliveries(manifests, delivered.mapInArrow(count, delivered.schema), store, quarantine_path=f"{work}/bad")
+    assert store.read().count() == 3
+    assert read.value == 3
+
+
 def test_older_fetch_of_another_season_and_replayed_quarantine(spark, work):
     """A delivery may hold a session of another season than its manifest says."""
     manifest = "delivery_id long, series_id long, season int, fetched_at timestamp, declared_rows long"
@@ -182,3 +259,39 @@ def test_an_empty_delivery_that_declares_nothing_is_complete(spark):
         "delivery_id long, series_id long, season int, requested_modes array<string>, declared_rows long, declared_sessions int")
     checked = deliveries.manifest_check(rows(spark, A, ["x"], (8, None)), manifest)
     assert {r.delivery_id: r.complete for r in checked.collect()} == {7: True, 8: False}
+
+
+def test_flat_files_are_replaced_whole_and_read_by_name(spark, work):
+    """An exported lake imports again; a second export leaves one file a session; other names are skipped."""
+    series = spark.createDataFrame([(1, "lake a%2B+")], "series_id long, lake_root string")
+    held = union(rows(spark, A, ["a", "b", "b"]), rows(spark, C, ["c"]), rows(spark, (2, 2021, 1, "R"), ["unknown series"]))
+    flat.export_flat_lake(held, series, f"{work}/flat")
+    files = flat.export_flat_lake(held.where("driver_id != 'a'"), series, f"{work}/flat")
+    assert sorted((r["target_path"], r["driver_id"]) for r in files.collect()) == [
+        ("lake a%2B+/Files/Results/2021_01_R.parquet", "b"), ("lake a%2B+/Files/Results/2021_01_R.parquet", "b"),
+        ("lake a%2B+/Files/Results/2021_03_S.parquet", "c")]
+    stored = [f for _, _, names in os.walk(f"{work}/flat") for f in names if f.endswith(".parquet")]
+    assert sorted(stored) == ["2021_01_R.parquet", "2021_03_S.parquet"]
+    store = lake.lake_store(spark, f"{work}/lake")
+    os.rename(f"{work}/flat/lake a%2B+/Files/Results", f"{work}/7")
+    os.makedirs(f"{work}/old")
+    os.rename(f"{work}/7", f"{work}/old/7")
+    shutil.copy(f"{work}/old/7/2021_03_S.parquet", f"{work}/old/7/results.parquet")
+    for _ in range(2):
+        flat.import_flat_lake(spark, f"{work}/old", store, f"{work}/skipped", nanoseconds=False)
+        assert content(store, (7, 2021, 1, "R")) == [("b", 1.0), ("b", 1.0)]
+        assert store.read().count() == 3
+        assert [r["path"].rsplit("/", 1)[1] for r in spark.read.parquet(f"{work}/skipped").collect()] == ["results.parquet"]
+
+
+def test_an_older_staged_copy_never_undoes_a_correction(spark, work):
+    store = lake.lake_store(spark, f"{work}/lake")
+    staged = rows(spark, A, ["x"], (1, dt.datetime(2024, 1, 1, tzinfo=UTC)))
+    store.write(union(staged, rows(spark, B, ["y"])))
+    results = union(rows(spark, A, ["x"], points=9.0), rows(spark, B, ["y"])).select(*KEY, *schemas.PAYLOAD)
+    sessions = spark.createDataFrame([(1, *A, "Race", dt.datetime(2021, 3, 1))], schemas.RACE_SESSIONS)
+    events = spark.createDataFrame([], schemas.RACE_EVENTS)
+    replaced = upkeep.correct_lake(store, results, sessions, events, f"{work}/corrected")
+    assert [tuple(r) for r in replaced.collect()] == [A]
+    lake.publish(staged, store, f"{work}/status")
+    assert content(store, A) == [("x", 9.0)] and content(store, B) == [("y", 1.0)]
