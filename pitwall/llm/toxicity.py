@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.stored import drop, stored
@@ -114,18 +114,24 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """Train on the texts that ``labels`` (``id_col, toxic``) confirms as toxic and a sample of all ``docs``.
 
     The class prior is the share of toxic labels among the labelled rows. Rows are sampled by a hash of their
-    id, so a repeated run picks the same ones. Null labels are ignored.
+    id, so a repeated run picks the same ones. Null labels and labels of unknown ids are ignored; a repeated row counts
+    again. Without texts or labels the model gives every text the prior. Texts are read whole, however long.
     """
+    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    labels = labels.select(F.col(id_col).alias("labelled"), "toxic")
     known = labels.where("toxic IS NOT NULL").agg(F.count("*").alias("n"), F.count_if(F.col("toxic") == 1).alias("toxic")).first()
     n_docs = docs.count()
-    draw = F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << 30)) / float(1 << 30)
+
+    def draw(key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(1 << 30)) / float(1 << 30)
+
     # A tenth below the bounds, so that chance doesn't carry the sample over them.
-    chosen = labels.where((F.col("toxic") == 1) & (draw < 0.9 * MAX_POSITIVE / max(known["toxic"], 1)))
-    text = F.coalesce(F.col(text_col), F.lit("")).alias("text")
-    confirmed = docs.join(chosen.select(F.col(id_col).alias("labelled")), docs[id_col] == F.col("labelled"))
+    chosen = labels.where((F.col("toxic") == 1) & (draw("labelled") < 0.9 * MAX_POSITIVE / max(known["toxic"], 1)))
+    text = F.coalesce("text", F.lit("")).alias("text")
+    confirmed = docs.join(chosen, F.col("id") == F.col("labelled"))
     sample = stored(
         confirmed.select(text, F.lit(True).alias("positive")).unionAll(
-            docs.where(draw < 0.9 * MAX_UNLABELLED / max(n_docs, 1)).select(text, F.lit(False).alias("positive"))
+            docs.where(draw("id") < 0.9 * MAX_UNLABELLED / max(n_docs, 1)).select(text, F.lit(False).alias("positive"))
         ),
         "toxicity-sample",
     )

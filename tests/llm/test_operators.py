@@ -114,6 +114,37 @@ def test_language_of_held_out_texts(spark, empty):
     assert language_id.predict(empty, model).count() == 0
 
 
+def test_language_odds_equal_a_plain_count_of_characters(spark):
+    """One language has only empty texts; some characters take several bytes."""
+    rows = [("añb日", "x"), ("日ab", "x"), ("", "x"), ("baña", "y"), ("", "none"), (None, "y"), ("ab", None)]
+    model = language_id.LanguageModel.learn(spark.createDataFrame(rows, "text string, lang string").coalesce(1))
+    assert model.languages == ["none", "x", "y"]
+
+    def grams(text: str) -> Counter:
+        return Counter((n, (text + "\0" * n)[k : k + n]) for n in language_id.ORDERS for k in range(len(text)))
+
+    odds = {}
+    for lang in model.languages:
+        texts = [t for t, own in rows if own == lang and t is not None]
+        seen = sum(map(grams, texts), Counter())
+        size = {n: sum(c for (m, _), c in seen.items() if m == n) for n in language_id.ORDERS}
+        odds[lang] = np.log(len(texts) / 5) + sum(
+            c * np.log((seen[g] + language_id.SMOOTHING) / (size[g[0]] + language_id.SMOOTHING * language_id.BUCKETS))
+            for g, c in grams("ña日b").items())
+    share = np.exp(np.array(list(odds.values())) - max(odds.values()))
+    got = language_id.predict(spark.createDataFrame([("ÑA日B".replace("Ñ", "ñ"),)], "text string"), model).first()
+    assert got["lang_pred"] == max(odds, key=odds.get)
+    assert got["score"] == pytest.approx(max(share / share.sum()), rel=1e-4)
+
+
+def test_rejected_texts_leave_and_others_are_scored_once(spark, docs):
+    model = language_id.LanguageModel.learn(docs)
+    kept = language_id.identified(docs, model).where(F.col("lang_pred") != language_id.UNDETERMINED)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    assert kept.count() == sum(any(c.isalpha() for c in r["text"] or "") for r in docs.collect())
+
+
 def test_toxicity_of_held_out_texts(spark, empty):
     rng = random.Random(2)
     rows = [(k, sentence(rng, 40) + (" grumblefrotz " if k % 4 == 0 else " ") + sentence(rng, 5)) for k in range(400)]
