@@ -20,8 +20,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set each document's language to the predicted one; documents in no language (no letter) go."""
     model = language_id.LanguageModel.learn(docs)
-    known = language_id.predict(docs, model).where(F.col("lang_pred") != language_id.UNDETERMINED)
-    return known.withColumn("lang", F.col("lang_pred")).select(COLUMNS)
+    return language_id.identified(docs, model).withColumn("lang", F.col("lang_pred")).select(COLUMNS)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
