@@ -59,9 +59,9 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[Slice]:
         first = last
 
 
-def word_spans(part: Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the words (runs without white space), and the number of words of each text."""
-    inside = ~SPACES[part.data]
+def word_spans(part: Slice, breaks: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words (runs without a byte marked in ``breaks``), and the number of words of each text."""
+    inside = ~breaks[part.data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     stops = inside.copy()
