@@ -15,7 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.llm import filter_audit, importance, quality
+from pitwall.llm import filter_audit, importance, text_quality
 from pitwall.llm.textbytes import slices
 
 DOCS = "doc_id long, text string, lang string, rank string, digest string, mask string, labelled string"
@@ -127,26 +127,26 @@ def test_quality_of_held_out_texts(spark, docs):
     poor = [lambda: " | ".join(prose().split()), lambda: prose().upper() + "!!", lambda: "more " * rng.randint(9, 99)]
     rows = [(k, rng.choice(poor)() if k % 4 == 0 else prose(), int(k % 4 > 0)) for k in range(800)]
     table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
-    model = quality.learn(table.select("doc_id", "text").where("doc_id < 600"), table.select("doc_id", "quality"))
-    held_out = quality.score_texts(table.where("doc_id >= 600"), model).collect()
+    model = text_quality.learn(table.select("doc_id", "text").where("doc_id < 600"), table.select("doc_id", "quality"))
+    held_out = text_quality.score_texts(table.where("doc_id >= 600"), model).collect()
     assert np.mean([r["predicted"] == r["quality"] for r in held_out]) > 0.97
-    odd = quality.score_texts(docs.select("text", "rank"), model).collect()
+    odd = text_quality.score_texts(docs.select("text", "rank"), model).collect()
     assert len(odd) == docs.count() and all(0 <= r["score"] <= 1 for r in odd)
-    unlabelled = quality.learn(table, table.select("doc_id", F.lit(None).cast("int").alias("quality")))
-    assert {r["score"] for r in quality.score_texts(table, unlabelled).collect()} == {0.5}
+    unlabelled = text_quality.learn(table, table.select("doc_id", F.lit(None).cast("int").alias("quality")))
+    assert {r["score"] for r in text_quality.score_texts(table, unlabelled).collect()} == {0.5}
 
 
 def test_features_and_ratios_equal_a_plain_count():
     texts = ["aab 12", "", "x y x", "aab"]
     (part,) = slices(pa.array(texts))
-    own, features = quality.text_features(part)
+    own, features = text_quality.text_features(part)
     grams = [{t.replace("1", "0").replace("2", "0")[k : k + 3] for k in range(len(t) - 2)} for t in texts]
-    assert np.bincount(own[features < quality.BUCKETS], minlength=4).tolist() == [len(g) for g in grams]
-    assert features[(own == 2) & (features >= quality.BUCKETS)].tolist() == [quality.BUCKETS + 2]  # first and third word agree
-    ratios = quality.log_count_ratios(own, features, np.array([True, False, False, True]))
+    assert np.bincount(own[features < text_quality.BUCKETS], minlength=4).tolist() == [len(g) for g in grams]
+    assert features[(own == 2) & (features >= text_quality.BUCKETS)].tolist() == [text_quality.BUCKETS + 2]  # first and third word agree
+    ratios = text_quality.log_count_ratios(own, features, np.array([True, False, False, True]))
     shared = set(features[own == 0]) & set(features[own == 3])
     n_good, n_poor = sum(own == 0) + sum(own == 3), sum(own == 2)
-    want = log((2 + 1) / (n_good + quality.FEATURES)) - log(1 / (n_poor + quality.FEATURES))
+    want = log((2 + 1) / (n_good + text_quality.FEATURES)) - log(1 / (n_poor + text_quality.FEATURES))
     assert len(shared) == 1 and ratios[shared.pop()] == pytest.approx(want)
 
 
@@ -155,18 +155,18 @@ def test_coordinate_descent_reaches_the_best_plane():
     rng = np.random.default_rng(1)
     n, texts = 60, np.repeat(np.arange(60), 4)
     features, values, good = rng.integers(0, 12, 240), rng.normal(size=240), rng.random(60) < 0.4
-    dense = np.zeros((n, quality.FEATURES + 1))
+    dense = np.zeros((n, text_quality.FEATURES + 1))
     np.add.at(dense, (texts, features), values)
     dense[:, -1] = 1
     at = np.nonzero(dense[:, :-1])
-    weights = quality.hinge_fit(at[0], at[1], dense[at], good, epochs=2000)
-    penalty = quality.PENALTY * n / 2 / np.where(good, good.sum(), (~good).sum())
+    weights = text_quality.hinge_fit(at[0], at[1], dense[at], good, epochs=2000)
+    penalty = text_quality.PENALTY * n / 2 / np.where(good, good.sum(), (~good).sum())
 
     def loss(w: np.ndarray) -> float:
         return w @ w / 2 + penalty @ np.maximum(0, 1 - np.where(good, 1, -1) * (dense @ w))
 
     steps = rng.normal(size=(200, 13)) * 0.01
-    used = np.append(np.arange(12), quality.FEATURES)
+    used = np.append(np.arange(12), text_quality.FEATURES)
     for step in steps:
         moved = weights.copy()
         moved[used] += step
