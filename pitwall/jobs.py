@@ -124,8 +124,8 @@ def backfill_collect(spark: SparkSession, data_dir: str, seasons=BACKFILL_SEASON
     status = collect.visit_status(t.racing_series, t.race_sessions, t.upstream_results, seasons, None)
     status.where("visited").select(*KEY, "mode_pos", "n_rows", "has_data", "kept", "stops_season") \
         .write.mode("overwrite").parquet(f"{work}/session_status")
-    rows = collect.collect_results(t.racing_series, t.race_sessions, t.race_events, t.upstream_results,
-                                   seasons, None)
+    kept = spark.read.parquet(f"{work}/session_status").where("kept")
+    rows = collect.results_of(kept, t.race_sessions, t.race_events, t.upstream_results, seasons)
     staging = lake_ops.StagingArea(spark, f"{work}/staging")
     staging.stage(rows, fetched_at=dt.datetime.now(dt.timezone.utc))
     return staging.sessions.read().select(*RESULT_COLUMNS)

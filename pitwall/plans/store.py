@@ -94,7 +94,10 @@ class SessionStore:
         holds, call ``recover`` before reading that.
         """
         stored = to_stored(rows)
-        if self.grain == KEY or not path_exists(self.spark, self.path):
+        if not path_exists(self.spark, self.path):
+            self._add(stored)
+            return
+        if self.grain == KEY:
             self._replace(stored)
             return
         self.recover()
@@ -102,7 +105,7 @@ class SessionStore:
         touched = map(self.partition_folder, stored.select(*self.grain).distinct().toLocalIterator())
         existing = [folder for folder in touched if path_exists(self.spark, folder)]
         if not existing:
-            self._replace(stored)
+            self._add(stored)
             return
         record = self._next_record()
         self._merged(existing, stored).write.parquet(f"{record}/rows")
@@ -139,6 +142,10 @@ class SessionStore:
         (stored.hint("rebalance", *self.grain).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*self.grain).parquet(self.path))
 
+    def _add(self, stored: DataFrame) -> None:
+        """Write ``stored`` where none of its partitions exists yet, which spares Spark the exchange of folders."""
+        stored.hint("rebalance", *self.grain).write.mode("append").partitionBy(*self.grain).parquet(self.path)
+
     def _merged(self, folders: list[str], stored: DataFrame) -> DataFrame:
         """The partitions in ``folders`` after replacing the incoming sessions; only these folders are read."""
         existing = self.spark.read.schema(STORED).option("basePath", self.path).parquet(*folders)
