@@ -1,6 +1,7 @@
 """Near-duplicate embeddings by iterative quantisation.
 
-A rotation learned on a bounded sample turns vectors into binary codes whose bits are balanced. Codes are cut
+A rotation learned on a bounded sample turns vectors into binary codes whose bits are balanced; vectors of each length
+have their own, as only vectors of one length can be alike. Codes are cut
 into short pieces, and each piece is a hash table: vectors whose codes agree in a piece meet there and are
 compared by the cosine of the original vectors. Every vector is indexed. Equal vectors are compared once, and a
 group of similar vectors leaves its task as counts and as few links that connect the same members.
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pitwall.llm.components import components, spanning, whole_groups
 from pitwall.llm.stored import stored
 
-#: Vectors that the rotation is learned from, at most, and rounds of learning.
+#: Vectors that all rotations are learned from, at most, and rounds of learning.
 SAMPLE, ROUNDS = 10_000, 40
 
 #: Bits of a code's piece; a code has as many bits as vectors have components, up to 64.
@@ -69,8 +70,9 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
 
     Vectors link when their labels are equal and their cosine in double precision is at least ``min_cosine``.
     Retrieval is approximate: a link is missed if the codes of its vectors agree in no piece; none is made up. The
-    component is the smallest id reachable, and that row is kept. Vectors that are null, empty, zero, of another
-    length than most or with null or non-finite components link with nothing, and so do rows without a label.
+    component is the smallest id reachable, and that row is kept. Vectors that are null, empty, zero or with null or
+    non-finite components link with nothing, and so do vectors of different lengths and rows without a label. Of rows
+    that share an id each has its own answer. An empty table gives an empty result.
     """
     spark = vectors.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -82,43 +84,50 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     text = F.concat_ws("|", "label", F.array_join(F.col("vector").cast("array<string>"), ","))
     rows = stored(rows.withColumn("digest", F.when(F.col("sound"), F.sha2(text, 256))), "vectors")
     usable = rows.where("sound")
-    length = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     id_type = rows.schema["id"].dataType.simpleString()
-    if length is None:
-        return rows.select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    usable = usable.where(F.size("vector") == length["n"])
     lowest = usable.groupBy("run", "digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"), F.first("vector").alias("vector"), F.first("label").alias("label"))
     distinct = stored(lowest.groupBy("digest").agg(
         F.min("first").alias("first"), F.sum("copies").alias("copies"), F.first("vector").alias("vector"), F.first("label").alias("label")), "distinct-vectors")
 
-    share = min(1.0, 0.9 * SAMPLE / max(distinct.count(), 1))
-    drawn = distinct.where(F.pmod(F.xxhash64("digest"), F.lit(1 << 30)) < share * (1 << 30)).select("vector").toPandas()
-    sample = np.array(drawn["vector"].tolist() or [[1.0] * length["n"]])
-    centre, projection = learn_rotation(sample / np.linalg.norm(sample, axis=1, keepdims=True))
-    n_pieces = max(1, projection.shape[1] // PIECE_BITS)
+    sizes = distinct.groupBy(F.size("vector").alias("length")).count().toPandas().set_index("length")["count"]
+    # Each length has its part of the sample, at least a few of its vectors.
+    share = F.greatest(F.lit(0.9 * SAMPLE / max(sizes.sum(), 1)), 64 / F.col("n_alike"))
+    lengths = spark.createDataFrame([(int(k), int(n)) for k, n in sizes.items()], "length int, n_alike long")
+    drawn = distinct.join(F.broadcast(lengths), F.size("vector") == F.col("length")).where(
+        F.pmod(F.xxhash64("digest"), F.lit(1 << 30)) < share * (1 << 30)).select("length", "vector").toPandas()
+    rotations = {}
+    for length in sizes.index:
+        sample = np.array(drawn["vector"][drawn["length"] == length].tolist() or [[1.0] * length])
+        rotations[int(length)] = learn_rotation(sample / np.linalg.norm(sample, axis=1, keepdims=True))
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch.column(2).flatten().to_numpy().reshape(batch.num_rows, -1)
-            bits = (values / np.linalg.norm(values, axis=1, keepdims=True) - centre) @ projection >= 0
-            pieces = np.packbits(bits, axis=1)[:, :n_pieces]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([x.tobytes() for x in pieces], pa.binary())], [*batch.schema.names, "code"])
+            sizes = batch.column(2).value_lengths().to_numpy()
+            for length in np.unique(sizes):
+                own = batch.take(pa.array(np.flatnonzero(sizes == length)))
+                values = own.column(2).flatten().to_numpy().reshape(own.num_rows, -1)
+                centre, projection = rotations[int(length)]
+                bits = (values / np.linalg.norm(values, axis=1, keepdims=True) - centre) @ projection >= 0
+                pieces = np.packbits(bits, axis=1)[:, : max(1, bits.shape[1] // PIECE_BITS)]
+                yield pa.RecordBatch.from_arrays([*own.columns, pa.array([x.tobytes() for x in pieces], pa.binary())], [*own.schema.names, "code"])
 
     codes = distinct.select("first", "copies", "vector", "label").mapInArrow(
         coded, f"first {id_type}, copies long, vector array<double>, label string, code binary")
-    tables = codes.select(F.explode(F.sequence(F.lit(0), F.lit(n_pieces - 1))).alias("table"), "*")
-    keys = tables.select(F.xxhash64("label", "table", F.substring("code", F.col("table") + 1, F.lit(1))).alias("key"), "*")
+    tables = codes.select(F.explode(F.sequence(F.lit(0), F.length("code") - 1)).alias("table"), "*")
+    keys = tables.select(F.xxhash64(F.size("vector"), "label", "table", F.substring("code", F.col("table") + 1, F.lit(1))).alias("key"), "*")
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group, bounds in whole_groups(batches):
-            values = group.column("vector").combine_chunks().flatten().to_numpy().reshape(group.num_rows, -1)
-            pieces = np.frombuffer(b"".join(group.column("code").to_pylist()), np.uint8).reshape(group.num_rows, -1)
+            vectors, codes = group.column("vector").combine_chunks(), group.column("code").to_pylist()
+            values, at = vectors.flatten().to_numpy(), np.append(0, np.cumsum(vectors.value_lengths().to_numpy()))
             table, copies = group.column("table").to_numpy(), group.column("copies").to_numpy()
             first = group.column("first").combine_chunks()
             counts, pairs = np.zeros(group.num_rows, np.int64), [np.zeros((0, 2), np.int64)]
             for low, high in zip(bounds[:-1], bounds[1:]):
                 if high - low > 1:
-                    counts[low:high], own = compare(values[low:high], pieces[low:high], table[low], copies[low:high], min_cosine)
+                    same = values[at[low] : at[high]].reshape(high - low, -1)
+                    pieces = np.frombuffer(b"".join(codes[low:high]), np.uint8).reshape(high - low, -1)
+                    counts[low:high], own = compare(same, pieces, table[low], copies[low:high], min_cosine)
                     pairs.append(own + low)
             some, pair = np.flatnonzero(counts), np.concatenate(pairs)
             a = pa.concat_arrays([first.take(pa.array(some)), first.take(pa.array(pair[:, 0]))])

@@ -266,6 +266,11 @@ def test_embedding_links_against_brute_force(spark):
     true, got = linked.sum() - len(vectors), sum(r.n_links for r in found)
     assert 0.9 * true <= got <= true
     assert all(r.n_links == 0 and r.kept for r in found if r.vec_id >= 900)
+    short = [(k, [1.0, 2.0, 0.01 * (k % 2)], 1) for k in range(4)] + [(9, [-1.0, 2.0, 0.0], 1)]
+    mixed = [*[(100 + k, v.tolist(), 1) for k, v in enumerate(np.repeat(base[:2], 2, axis=0))], *short]
+    both = by_id(embedding_dedup.near_duplicate_vectors(spark.createDataFrame(mixed, "vec_id long, embedding array<double>, label int")), "vec_id")
+    assert [(r.vec_id, r.n_links, r.component_id) for r in both] == [
+        *[(k, 3, 0) for k in range(4)], (9, 0, 9), (100, 1, 100), (101, 1, 100), (102, 1, 102), (103, 1, 102)]
     none = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert embedding_dedup.near_duplicate_vectors(none).count() == 0
 
@@ -285,6 +290,14 @@ def test_language_model_scores(docs, texts, empty):
     assert lm_score.score(empty, F.lit(True)).count() == 0
 
 
+def test_text_sizes_have_a_probability():
+    """Those of all sizes add up to one less what longer texts have."""
+    seen = np.bincount([0, 1, 3, 4, 4, 9], minlength=64)
+    chances = np.exp(lm_score.size_costs(np.arange(1 << 12), seen))
+    assert chances.sum() == pytest.approx(1 - 51 * 0.5 / (6 + 32))
+    assert chances[0] == pytest.approx(1.5 / 38) and chances[8] == pytest.approx(2.5 / 38 / 8)
+
+
 def test_language_model_learns_rare_scripts(spark):
     """A script whose bytes are far from the commonest is predicted as well as it was learned."""
     rng = random.Random(3)
