@@ -180,7 +180,8 @@ def importance_sample(docs: DataFrame, target: DataFrame, text_col: str = "text"
     gives an empty result.
     """
     gains = bucket_gains(bucket_counts(docs, text_col), bucket_counts(target, text_col))
-    return draw(weigh(docs, gains, text_col).drop(text_col), id_col, percent)
+    # Stored before it is sorted, as a sort looks at its input twice.
+    return draw(stored(weigh(docs, gains, text_col).drop(text_col), "importance-weights"), id_col, percent)
 
 
 def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
