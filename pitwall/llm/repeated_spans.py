@@ -5,11 +5,12 @@ anchor, so equal stretches have equal anchors at equal places. Only anchors that
 only the text around them (a window) is looked at further. Windows that are equal as a whole are repeats and are
 represented once.
 
-What is left are different windows around equal anchors. Every string of 200 bytes in a window holds its whole anchor,
-so one symbol stands for the anchor there. Small shards of windows are sorted into Burrows-Wheeler transforms, and the
+What is left are different windows around equal anchors. A string of 200 bytes that holds an anchor goes on for at
+least 50 bytes on one side of it. So a repeat shares the anchor and the next 50 bytes on its left or on its right, and
+only windows that share one of these are compared, each side for itself; one symbol stands for the shared bytes. Small shards of windows are sorted into Burrows-Wheeler transforms, and the
 transforms are merged by refining their interleaving: each pass over the transforms sorts the merged suffixes by two
 more bytes without comparing them. The pass in which two neighbours part tells the length of their common prefix, and
-suffixes of one anchor that are still together at the end form a repeated interval.
+suffixes of one group that are still together at the end form a repeated interval.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ from pitwall.llm.components import whole_groups
 from pitwall.llm.stored import stored
 from pitwall.llm.textbytes import _BASE, _INVERSE, Slice, _powers, mixed, slices
 
-#: Bytes of a repeat, and of an anchor.
-SPAN, ANCHOR = 200, 100
+#: Bytes of a repeat, of an anchor, and beside an anchor that a repeat holds on one side at least.
+SPAN, ANCHOR, SIDE = 200, 100, 50
 
 #: Bytes of windows that are merged at a time (so few that they stay in a processor's cache), and in each shard.
 MERGED_BYTES, SHARD_BYTES = 1 << 17, 1 << 11
@@ -35,16 +36,20 @@ MERGED_BYTES, SHARD_BYTES = 1 << 17, 1 << 11
 #: Bytes of windows that are cut before they are handed on.
 CUT_BYTES = 1 << 22
 
-#: Stand for the anchor of a window and for its end; UTF-8 has no such bytes.
+#: Stand for the shared bytes of a window and for its end; UTF-8 has no such bytes.
 MARK, END = 254, 255
 
 
 def anchors(part: Slice, span: int = SPAN, anchor: int = ANCHOR) -> dict[str, np.ndarray]:
-    """Anchors of each text: text number, place, hashes of the anchor and its window, and the window's reach to both sides."""
+    """Anchors of each text: text number, place, hashes of the anchor and its window, and the window's reach to both sides.
+
+    ``beside`` holds short hashes of the SIDE bytes before the anchor and after it, which only mean something where the
+    window reaches so far.
+    """
     n, reach = len(part.data), span - anchor
     none = np.zeros(0, np.int64)
     if n < span:
-        return dict.fromkeys(("text", "at", "anchor", "window", "before", "after"), none)
+        return dict.fromkeys(("text", "at", "anchor", "window", "beside", "before", "after"), none)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum((part.data.astype(np.uint64) + np.uint64(1)) * _powers(_BASE, n), out=sums[1:])
     inverse = _powers(_INVERSE, n)
@@ -59,7 +64,9 @@ def anchors(part: Slice, span: int = SPAN, anchor: int = ANCHOR) -> dict[str, np
     low, high = np.maximum(at - reach, part.starts[text]), np.minimum(at + span, part.ends[text])
     at, text, low, high = (x[high - low >= span] for x in (at, text, low, high))
     window = mixed((sums[high] - sums[low]) * inverse[low]) ^ mixed((at - low).astype(np.uint64))
-    return {"text": text, "at": at - part.starts[text], "anchor": grams[at].view(np.int64), "window": window.view(np.int64),
+    left, right = np.maximum(at - SIDE, 0), np.minimum(at + anchor, n - SIDE)
+    beside = [mixed((sums[x + SIDE] - sums[x]) * inverse[x]) >> np.uint64(48) for x in (left, right)]
+    return {"text": text, "beside": (beside[0] << np.uint64(16) | beside[1]).astype(np.uint32).view(np.int32), "at": at - part.starts[text], "anchor": grams[at].view(np.int64), "window": window.view(np.int64),
             "before": at - low, "after": high - at}
 
 
@@ -116,7 +123,7 @@ def merge(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndar
     return row, interval
 
 
-def repeated_starts(windows: list[bytes], kind: np.ndarray, origin: np.ndarray, several: np.ndarray, length: int = SPAN - ANCHOR + 1) -> list[np.ndarray]:
+def repeated_starts(windows: list[bytes], kind: np.ndarray, origin: np.ndarray, several: np.ndarray, length: int = SPAN - ANCHOR - SIDE + 1) -> list[np.ndarray]:
     """For each window, where strings of ``length`` symbols start that also start elsewhere in a window of its ``kind``.
 
     ``origin`` is a number for the place of each window's first byte in the corpus, so that a string seen through two
@@ -160,6 +167,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Returns ``id_col, n_bytes, n_removed, n_spans, kept``, one row per input row; ``kept`` holds the remaining bytes,
     which need not be valid UTF-8. Strings never cross texts and are judged on the whole input; all their occurrences
     are removed, in the same text too, also where they overlap. Null texts count as empty. Texts below 200 bytes stay.
+    Rows that share an id are judged as texts of their own, other columns are ignored, and an empty table gives an empty
+    result.
     """
     spark = docs.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -171,11 +180,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             for part in slices(batch.column(1)):
                 own = anchors(part)
                 yield pa.RecordBatch.from_pydict({
-                    "anchor": own["anchor"], "window": own["window"], "row": rows[part.first + own["text"]], "at": own["at"].astype(np.int32),
+                    "anchor": own["anchor"], "window": own["window"], "beside": own["beside"].astype(np.int32),
+                    "row": rows[part.first + own["text"]], "at": own["at"].astype(np.int32),
                     "before": own["before"].astype(np.int16), "after": own["after"].astype(np.int16)})
 
-    columns = "anchor long, window long, row long, at int, before short, after short"
-    found = texts.select("row", "text").mapInArrow(find, columns)
+    found = texts.select("row", "text").mapInArrow(find, "anchor long, window long, beside int, row long, at int, before short, after short")
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches):
@@ -185,15 +194,23 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             head[1:] |= window[1:] != window[:-1]
             heads = np.flatnonzero(head)
             size = np.diff(np.append(heads, len(window)))
-            kinds = np.add.reduceat(head, bounds[:-1])
             many = np.repeat(size > 1, size)  # the whole window occurs again
-            mixed_group = np.repeat(kinds > 1, np.diff(bounds))
-            take = np.flatnonzero(many | (mixed_group & head))
-            yield from table.append_column("many", pa.array(many)).append_column("compare", pa.array(mixed_group & head)).take(pa.array(take)).to_batches()
-
-    repeated = stored(found.repartition(n_parts, "anchor").sortWithinPartitions("anchor", "window").mapInArrow(sift, f"{columns}, many boolean, compare boolean"), "repeated-anchors")
-    around = F.collect_list(F.struct("anchor", "at", "before", "after", "many")).alias("around")
-    chosen = repeated.where("compare").groupBy("row").agg(around)
+            # Different windows of an anchor that share the bytes on its left (1) or right (2) with another.
+            group, own = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[heads], table.take(pa.array(heads))
+            beside, sides = own.column("beside").to_numpy().view(np.uint32), np.zeros(len(window), np.int8)
+            for side, short, reaches in ((1, beside >> 16, own.column("before").to_numpy() >= SIDE),
+                                         (2, beside & 0xFFFF, own.column("after").to_numpy() >= ANCHOR + SIDE)):
+                able = np.flatnonzero(reaches)
+                _, place, n = np.unique(group[able] << 16 | short[able], return_inverse=True, return_counts=True)
+                sides[heads[able]] += (side * (n[place] > 1)).astype(np.int8)
+            take = pa.array(np.flatnonzero(many | (sides > 0)))
+            kept = table.select(["row", "at", "before", "after"]).append_column("many", pa.array(many)).append_column("sides", pa.array(sides))
+            yield from kept.take(take).to_batches()
+
+    repeated = stored(found.repartition(n_parts, "anchor").sortWithinPartitions("anchor", "window").mapInArrow(
+        sift, "row long, at int, before short, after short, many boolean, sides byte"), "repeated-anchors")
+    around = F.collect_list(F.struct("at", "before", "after", "many", "sides")).alias("around")
+    chosen = repeated.where("sides > 0").groupBy("row").agg(around)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import xxhash
@@ -202,11 +219,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for batch in batches:
             for row, text, own in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
                 data = text.as_py()
-                for anchor, at, before, after, many in zip(*(own.values.field(k).to_pylist() for k in range(5)), strict=True):
-                    window = b"%b%c%b" % (data[at - before : at], MARK, data[at + ANCHOR : at + after])
-                    # A second hash of the anchor, so that the first one alone needn't be trusted.
-                    waiting.append((anchor, xxhash.xxh64_intdigest(data[at : at + ANCHOR]) >> 1, row, at - before, many, window))
-                    size += len(window)
+                for at, before, after, many, sides in zip(*(own.values.field(k).to_pylist() for k in range(5)), strict=True):
+                    for side in (1, 2):
+                        if sides & side:
+                            first, last = (at - SIDE, at + ANCHOR) if side == 1 else (at, at + ANCHOR + SIDE)
+                            low, high = max(at - before, first - SIDE), min(at + after, last + SIDE)
+                            window = b"%b%c%b" % (data[low:first], MARK, data[last:high])
+                            shared = xxhash.xxh3_128_intdigest(data[first:last], side)
+                            waiting.append((shared >> 65, shared & (1 << 63) - 1, row, low, many, window))
+                            size += len(window)
                     if size > CUT_BYTES:
                         yield _batch(waiting)
                         waiting, size = [], 0
@@ -214,10 +235,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield _batch(waiting)
 
     windows = chosen.join(texts.select("row", F.col("text").cast("binary").alias("text")), "row").select("row", "text", "around").mapInArrow(
-        cut, "anchor long, second long, row long, low int, many boolean, window binary")
+        cut, "shared long, second long, row long, low int, many boolean, window binary")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches):
+            size = np.diff(bounds)
+            table, bounds = table.filter(pa.array(np.repeat(size > 1, size))), np.append(0, np.cumsum(size[size > 1]))
+            if not len(table):
+                continue
             ends = np.cumsum(pa.compute.binary_length(table.column("window")).to_numpy(), dtype=np.int64)[bounds[1:] - 1]
             low = done = 0
             for high, end in zip(bounds[1:], ends, strict=True):
@@ -225,7 +250,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     yield from _compared(table.slice(low, high - low))
                     low, done = high, end
 
-    partly = windows.repartition(n_parts, "anchor").sortWithinPartitions("anchor").mapInArrow(compare, "row long, low int, high int")
+    partly = windows.repartition(n_parts, "shared").sortWithinPartitions("shared").mapInArrow(compare, "row long, low int, high int")
     whole = repeated.where("many").select("row", (F.col("at") - F.col("before")).alias("low"), (F.col("at") + F.col("after")).alias("high"))
     covered = whole.unionAll(partly).groupBy("row").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
 
@@ -255,15 +280,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def _batch(windows: list[tuple]) -> pa.RecordBatch:
     types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.binary()]
     columns = [pa.array(column, kind) for column, kind in zip(zip(*windows, strict=True), types, strict=True)]
-    return pa.RecordBatch.from_arrays(columns, ["anchor", "second", "row", "low", "many", "window"])
+    return pa.RecordBatch.from_arrays(columns, ["shared", "second", "row", "low", "many", "window"])
 
 
 def _compared(table: pa.Table) -> Iterator[pa.RecordBatch]:
     """Repeated spans of the windows that occur once, as rows of text, start and end."""
     row, low = table.column("row").to_numpy(), table.column("low").to_numpy().astype(np.int64)
     several = table.column("many").to_numpy().astype(bool)
-    anchor = np.stack([table.column("anchor").to_numpy(), table.column("second").to_numpy()], 1)
-    kind = np.unique(anchor, axis=0, return_inverse=True)[1].reshape(-1)
+    shared = np.stack([table.column("shared").to_numpy(), table.column("second").to_numpy()], 1)
+    kind = np.unique(shared, axis=0, return_inverse=True)[1].reshape(-1)
     # Row numbers are sparse and use all bits; counted anew, they leave room for the place in the text.
     text = np.unique(row, return_inverse=True)[1].astype(np.int64)
     starts = repeated_starts(table.column("window").to_pylist(), kind, (text << np.int64(32)) + low, several)
