@@ -31,7 +31,7 @@ from pitwall.llm.textbytes import _BASE, _INVERSE, Slice, _powers, mixed, slices
 SPAN, ANCHOR, SIDE = 200, 100, 50
 
 #: Bytes of windows that are merged at a time (so few that they stay in a processor's cache), and in each shard.
-MERGED_BYTES, SHARD_BYTES = 1 << 17, 1 << 11
+MERGED_BYTES, SHARD_BYTES = 1 << 16, 1 << 11
 
 #: Bytes of windows that are cut before they are handed on.
 CUT_BYTES = 1 << 22
@@ -83,10 +83,8 @@ def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
 def transform(windows: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Burrows-Wheeler transform of a shard of windows and the place of each suffix in the joined shard."""
     whole = [w + bytes([END]) for w in windows]
-    text, places, keys = b"".join(whole), [], []
-    for w in whole:
-        turned = w + w
-        keys += [turned[k : k + len(w)] for k in range(len(w))]
+    # Equal suffixes of several windows keep the windows' order.
+    text, keys = b"".join(whole), [w[k:] for w in whole for k in range(len(w))]
     places = sorted(range(len(text)), key=keys.__getitem__)
     starts = np.cumsum([0, *map(len, whole)])
     data, place = np.frombuffer(text, np.uint8), np.array(places)
@@ -123,8 +121,9 @@ def merge(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndar
     return row, interval
 
 
-def repeated_starts(windows: list[bytes], kind: np.ndarray, origin: np.ndarray, several: np.ndarray, length: int = SPAN - ANCHOR - SIDE + 1) -> list[np.ndarray]:
-    """For each window, where strings of ``length`` symbols start that also start elsewhere in a window of its ``kind``.
+def repeated_starts(windows: list[bytes], kind: np.ndarray, origin: np.ndarray, several: np.ndarray,
+                    length: int = SPAN - ANCHOR - SIDE + 1) -> tuple[np.ndarray, np.ndarray]:
+    """In which windows, and where there, strings of ``length`` symbols start that also start elsewhere in a window of its ``kind``.
 
     ``origin`` is a number for the place of each window's first byte in the corpus, so that a string seen through two
     overlapping windows isn't taken for two; ``several`` marks windows that the corpus holds more than once.
@@ -145,9 +144,8 @@ def repeated_starts(windows: list[bytes], kind: np.ndarray, origin: np.ndarray,
     window = np.searchsorted(starts, place, "right") - 1
     offset = place - starts[window]
     full = np.flatnonzero(offset + length < lengths[window])
-    found = [np.zeros(0, np.int64)] * len(windows)
     if not len(full):
-        return found
+        return full, full
     full = full[np.lexsort((kind[window[full]], interval[full]))]
     window, offset, interval = (x[full] for x in (window, offset, interval))
     heads = np.flatnonzero((np.diff(interval, prepend=-1) != 0) | (np.diff(kind[window], prepend=-1) != 0))
@@ -155,10 +153,7 @@ def repeated_starts(windows: list[bytes], kind: np.ndarray, origin: np.ndarray,
     repeated = (np.minimum.reduceat(source, heads) != np.maximum.reduceat(source, heads)) | np.logical_or.reduceat(several[window], heads)
     hit = np.repeat(repeated, np.diff(np.append(heads, len(full))))
     order = np.lexsort((offset[hit], window[hit]))
-    own, at = window[hit][order], offset[hit][order]
-    for number, some in zip(*np.unique(own, return_index=True), strict=True):
-        found[number] = at[some : np.searchsorted(own, number, "right")]
-    return found
+    return window[hit][order], offset[hit][order]
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -291,17 +286,13 @@ def _compared(table: pa.Table) -> Iterator[pa.RecordBatch]:
     kind = np.unique(shared, axis=0, return_inverse=True)[1].reshape(-1)
     # Row numbers are sparse and use all bits; counted anew, they leave room for the place in the text.
     text = np.unique(row, return_inverse=True)[1].astype(np.int64)
-    starts = repeated_starts(table.column("window").to_pylist(), kind, (text << np.int64(32)) + low, several)
-    out = []
-    for k in np.flatnonzero(~several):
-        at = starts[k]
-        if len(at):
-            cuts = np.flatnonzero(np.diff(at) > 1)
-            first, last = at[np.append(0, cuts + 1)], at[np.append(cuts, len(at) - 1)]
-            out.append((np.full(len(first), row[k]), low[k] + first, low[k] + last + SPAN))
-    if out:
-        rows, lows, highs = (np.concatenate(x) for x in zip(*out, strict=True))
-        yield pa.RecordBatch.from_pydict({"row": rows, "low": lows.astype(np.int32), "high": highs.astype(np.int32)})
+    window, at = repeated_starts(table.column("window").to_pylist(), kind, (text << np.int64(32)) + low, several)
+    window, at = window[~several[window]], at[~several[window]]
+    if len(at):
+        heads = np.flatnonzero((np.diff(window, prepend=-1) != 0) | (np.diff(at, prepend=-1) != 1))
+        last, place = np.append(heads[1:], len(at)) - 1, low[window]
+        yield pa.RecordBatch.from_pydict({
+            "row": row[window[heads]], "low": (place + at)[heads].astype(np.int32), "high": (place + at)[last].astype(np.int32) + np.int32(SPAN)})
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
