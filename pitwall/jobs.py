@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pitwall import runtime
 from pitwall.functions import durations, naming
-from pitwall.operators import approximate, audit, coverage, deliveries, enrich, quality, selection, standings, titles
+from pitwall.operators import approximate, audit, coverage, deliveries, enrich, forecast, quality, selection, standings, titles
 from pitwall.plans import collect, lake as lake_ops, refresh, upkeep
 from pitwall.streaming import landing
 from pitwall.schemas import KEY, PAYLOAD, RESULT_COLUMNS
@@ -441,6 +441,18 @@ def publish_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.publish_runs(t.publish_runs, t.publish_log)
 
 
+def stuck_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions that keep failing to reach the lake, since when and why."""
+    t = Tables(spark, data_dir)
+    return audit.stuck_sessions(t.publish_log, t.lake_results)
+
+
+def publish_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many sessions reach the lake within one refresh cycle of their first collection, later or never."""
+    t = Tables(spark, data_dir)
+    return audit.publish_delay(t.deliveries, t.delivered_results, t.publish_log)
+
+
 def lake_compaction_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files and bytes per series and season, and which of them a compaction should rewrite."""
     return audit.compaction_plan(Tables(spark, data_dir).lake_files)
@@ -479,3 +491,38 @@ def lake_correction_run(spark: SparkSession, data_dir: str, work: str | None = N
     replaced = upkeep.correct_lake(lake, t.upstream_results, t.race_sessions, t.race_events, f"{work}/replaced")
     marked = lake.read().join(replaced.withColumn("replaced", F.lit(True)), KEY, "left")
     return marked.select(*RESULT_COLUMNS, F.coalesce("replaced", F.lit(False)).alias("replaced"))
+
+
+def lake_delivery_recall(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Take sessions of incomplete deliveries back to their newest complete copy; return the lake with each row's outcome."""
+    t = Tables(spark, data_dir)
+    work = work or runtime.work_dir(spark, "recall")
+    lake = lake_ops.SessionStore(spark, f"{work}/lake")  # a folder per session, so that only restored ones are written
+    lake.write(t.lake_results)
+    report = upkeep.recall_deliveries(lake, t.publish_log, t.deliveries, t.delivered_results, f"{work}/report", f"{work}/log")
+    outcome = F.when(F.col("delivery_id").isNull(), "suspect").otherwise("restored").alias("outcome")
+    return lake.read().select(*RESULT_COLUMNS).join(report.select(*KEY, outcome), KEY, "left")
+
+
+# --- estimates -----------------------------------------------------------------
+
+def race_win_forecast(spark: SparkSession, data_dir: str, last_learned: int = 2023, work: str | None = None) -> DataFrame:
+    """Chances to win each race after season ``last_learned``, with stored weights learned from the seasons up to it."""
+    work = work or runtime.work_dir(spark, "win-forecast")
+    features = forecast.race_features(Tables(spark, data_dir).lake_results)
+    features.write.parquet(f"{work}/features")
+    features = spark.read.schema(features.schema).parquet(f"{work}/features")
+    learned = forecast.learn_win_weights(features.where(F.col("season") <= last_learned))
+    weights = forecast.store_weights(spark, learned, f"{work}/weights")
+    return forecast.win_chances(features.where(F.col("season") > last_learned), weights)
+
+
+def driver_car_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of a race result is due to the driver and how much to the season's car."""
+    return forecast.driver_car_strength(Tables(spark, data_dir).lake_results)
+
+
+def title_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's chance of the title after every round, from playing out the rounds left."""
+    t = Tables(spark, data_dir)
+    return forecast.title_odds(t.lake_results, t.race_sessions)

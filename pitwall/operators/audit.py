@@ -1,4 +1,5 @@
-"""Audits of the lake and of publishing: what runs did, how files lie, whether points add up, who drove for whom."""
+"""Audits of the lake and of publishing: what runs did, which sessions are late or stuck, how files lie, whether points
+add up, who drove for whom."""
 
 from __future__ import annotations
 
@@ -10,6 +11,9 @@ from pitwall.schemas import KEY
 #: File size that a compaction aims at: 128 MiB.
 TARGET_FILE_BYTES = 134217728
 
+#: Hours between two refreshes of the current season, within which a new session should reach the lake.
+REFRESH_HOURS = 6
+
 
 def publish_runs(runs: DataFrame, log: DataFrame) -> DataFrame:
     """Sessions written, skipped, failed and cleared per publish run; each session counts once, by its best outcome."""
@@ -24,6 +28,37 @@ def publish_runs(runs: DataFrame, log: DataFrame) -> DataFrame:
     return runs.join(counts, "run_id", "full").select("run_id", "series_id", "started_at", "finished_at", *columns)
 
 
+def stuck_sessions(log: DataFrame, lake: DataFrame) -> DataFrame:
+    """Sessions that failed in a later run than any that settled them: since when, how often, and the latest message.
+
+    A run settles a session that it wrote, skipped as older than the lake, or cleared. The window holds the events of one
+    session.
+    """
+    settles = F.when(F.col("event").isin("written", "older", "cleared"), F.col("run_id"))
+    settled = F.max(settles).over(Window.partitionBy(*KEY))
+    failures = log.withColumn("settled", settled).where(
+        (F.col("event") == "failed") & (F.col("settled").isNull() | (F.col("run_id") > F.col("settled"))))
+    latest = F.max(F.when(F.col("error").isNotNull(), F.struct("run_id", "logged_at", "delivery_id", "error")))
+    stuck = failures.groupBy(*KEY).agg(F.count_distinct("run_id").alias("failed_runs"), F.min("logged_at").alias("failing_since"),
+                                       latest["error"].alias("last_error"))
+    held = lake.select(*KEY).distinct().withColumn("in_lake", F.lit(True))
+    return stuck.join(held, KEY, "left").withColumn("in_lake", F.coalesce("in_lake", F.lit(False)))
+
+
+def publish_delay(deliveries: DataFrame, delivered: DataFrame, log: DataFrame, hours: int = REFRESH_HOURS) -> DataFrame:
+    """Per series and season, the sessions that reached the lake within ``hours`` of their first collection, later or never."""
+    copies = delivered.select("delivery_id", *KEY).distinct()
+    collected = copies.join(deliveries.select("delivery_id", "fetched_at"), "delivery_id").groupBy(*KEY).agg(
+        F.min("fetched_at").alias("collected"))
+    written = log.where(F.col("event") == "written").groupBy(*KEY).agg(F.min("logged_at").alias("written"))
+    delay = F.unix_micros("written") - F.unix_micros("collected")
+    on_time = F.col("delay") <= hours * 3_600_000_000
+    return collected.join(written, KEY, "left").withColumn("delay", delay).groupBy("series_id", "season").agg(
+        F.count("*").alias("sessions"), F.count_if(on_time).alias("on_time"), F.count_if(~on_time).alias("late"),
+        F.count_if(F.col("delay").isNull()).alias("never"), F.max("delay").alias("longest")).select(
+        "series_id", "season", "sessions", "on_time", "late", "never", F.expr("longest div 1000000").alias("longest_s"))
+
+
 def compaction_plan(files: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Data files and bytes per series and season, and whether full-sized files would be fewer."""
     data = files.where(F.col("file_path").endswith(".parquet"))
@@ -71,6 +106,27 @@ SELECT run_id, r.series_id, started_at, finished_at, coalesce(written, 0) AS wri
        coalesce(failed, 0) AS failed, coalesce(cleared, 0) AS cleared
 FROM publish_runs r FULL JOIN c USING (run_id)"""
 
+STUCK_SESSIONS_SQL = """
+WITH s AS (SELECT series_id, season, round_no, mode_code,
+                  max(run_id) FILTER (WHERE event IN ('written', 'older', 'cleared')) AS settled FROM publish_log GROUP BY ALL),
+     f AS (SELECT l.*, {'a': run_id, 'b': logged_at, 'c': delivery_id, 'd': error} AS e
+           FROM publish_log l JOIN s USING (series_id, season, round_no, mode_code)
+           WHERE event = 'failed' AND (settled IS NULL OR run_id > settled))
+SELECT series_id, season, round_no, mode_code, count(DISTINCT run_id) AS failed_runs, min(logged_at) AS failing_since,
+       (max(e) FILTER (WHERE error IS NOT NULL)).d AS last_error,
+       (series_id, season, round_no, mode_code) IN (SELECT (series_id, season, round_no, mode_code) FROM lake_results) AS in_lake
+FROM f GROUP BY series_id, season, round_no, mode_code"""
+
+PUBLISH_DELAY_SQL = f"""
+WITH c AS (SELECT r.series_id, r.season, round_no, mode_code, min(fetched_at) AS collected
+           FROM delivered_results r JOIN deliveries USING (delivery_id) GROUP BY ALL),
+     w AS (SELECT series_id, season, round_no, mode_code, min(logged_at) AS written FROM publish_log WHERE event = 'written' GROUP BY ALL),
+     d AS (SELECT *, written - collected AS delay FROM c LEFT JOIN w USING (series_id, season, round_no, mode_code))
+SELECT series_id, season, count(*) AS sessions, count(*) FILTER (WHERE delay <= INTERVAL {REFRESH_HOURS} HOURS) AS on_time,
+       count(*) FILTER (WHERE delay > INTERVAL {REFRESH_HOURS} HOURS) AS late, count(*) FILTER (WHERE delay IS NULL) AS never,
+       CAST(trunc(max(epoch_us(written) - epoch_us(collected)) / 1000000) AS BIGINT) AS longest_s
+FROM d GROUP BY series_id, season"""
+
 LAKE_COMPACTION_PLAN_SQL = f"""
 WITH f AS (SELECT DISTINCT series_id, season, file_path, size_bytes FROM lake_files WHERE file_path LIKE '%.parquet'),
      s AS (SELECT series_id, season, count(*) AS files, CAST(sum(size_bytes) AS BIGINT) AS bytes FROM f GROUP BY ALL)

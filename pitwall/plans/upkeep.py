@@ -56,6 +56,44 @@ def correct_lake(lake: SessionStore, results: DataFrame, sessions: DataFrame, ev
     return replaced
 
 
+def complete_deliveries(deliveries: DataFrame, delivered: DataFrame) -> DataFrame:
+    """``delivery_id, fetched_at`` of the deliveries that hold exactly the rows they declared, repeats counted."""
+    counts = delivered.groupBy("delivery_id").agg(F.count("*").alias("n_rows"))
+    held = deliveries.join(counts, "delivery_id", "left").where(F.coalesce("n_rows", F.lit(0)) == F.col("declared_rows"))
+    return held.select("delivery_id", "fetched_at")
+
+
+def recall_deliveries(lake: SessionStore, log: DataFrame, deliveries: DataFrame, delivered: DataFrame, report_path: str,
+                      log_path: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Replace, whole, the lake's sessions that came from an incomplete delivery by their newest complete copy.
+
+    A session came from the delivery that ``log``, the publish log, names last as written. The report is stored at
+    ``report_path`` before anything is written: the sessions' keys, the delivery each came from, and ``delivery_id``, the
+    one that replaces it, or null where no complete copy exists; such sessions keep their rows. Replacements are logged
+    at ``log_path`` in the layout of ``log``, under a run of their own, after they are written: a run that stops between
+    the two repeats them, and one that reads both logs finds nothing to replace.
+    """
+    spark = delivered.sparkSession
+    as_of = as_of or dt.datetime.now(dt.timezone.utc)
+    latest = F.max(F.struct("logged_at", "run_id", "delivery_id"))
+    origin = log.where(F.col("event") == "written").groupBy(*KEY).agg(latest["delivery_id"].alias("came_from"))
+    complete = complete_deliveries(deliveries, delivered)
+    sound = complete.select(F.col("delivery_id").alias("came_from"))
+    recalled = origin.join(sound, "came_from", "left_anti").join(lake.read().select(*KEY).distinct(), KEY, "left_semi")
+    newest = F.max(F.struct("fetched_at", "delivery_id"))
+    copies = delivered.select(*KEY, "delivery_id").distinct().join(complete, "delivery_id").groupBy(*KEY).agg(newest.alias("newest"))
+    report = recalled.join(copies, KEY, "left").select(*KEY, "came_from", "newest.delivery_id", "newest.fetched_at")
+    report.write.parquet(report_path)
+    report = spark.read.schema(report.schema).parquet(report_path)
+    replacing = report.where(F.col("delivery_id").isNotNull()).drop("came_from")
+    lake.write(to_stored(delivered.join(replacing, [*KEY, "delivery_id"]), published_at=as_of))
+    last = log.agg(F.coalesce(F.max("run_id"), F.lit(0)).alias("run_id"), F.max("logged_at").alias("logged_at")).first()
+    logged_at = F.greatest(F.lit(as_of), F.lit(last["logged_at"]).cast("timestamp"))
+    replacing.select(F.lit(last["run_id"] + 1).cast("long").alias("run_id"), "delivery_id", *KEY, F.lit("written").alias("event"),
+                     F.lit(None).cast("string").alias("error"), logged_at.alias("logged_at")).write.parquet(log_path)
+    return report
+
+
 _KEY, _CONTENT = ", ".join(KEY), ", ".join(f'"{c}"' for c in RESULT_COLUMNS)
 
 LAKE_GAPS_SQL = "WITH " + collect._sql_default_modes_grid(2012, 2026) + collect._SQL_SCHEDULED + f"""
@@ -74,3 +112,19 @@ FROM upstream_results u SEMI JOIN replaced USING ({_KEY}) JOIN sess USING ({_KEY
 LEFT JOIN ev e ON e.series_id = u.series_id AND e.season = u.season AND e.round_no = u.round_no
 UNION ALL
 SELECT {_CONTENT}, false FROM lake_results ANTI JOIN replaced USING ({_KEY})"""
+
+LAKE_RECALL_SQL = f"""
+WITH origin AS (SELECT {_KEY}, arg_max(delivery_id, {{'a': logged_at, 'b': run_id, 'c': delivery_id}}) AS came_from
+                FROM publish_log WHERE event = 'written' GROUP BY {_KEY}),
+     complete AS (SELECT delivery_id, fetched_at FROM deliveries d WHERE declared_rows =
+                  (SELECT count(*) FROM delivered_results r WHERE r.delivery_id = d.delivery_id)),
+     newest AS (SELECT r.series_id, r.season, round_no, mode_code,
+                       arg_max(delivery_id, {{'a': fetched_at, 'b': delivery_id}}) AS delivery_id
+                FROM delivered_results r JOIN complete USING (delivery_id) GROUP BY ALL),
+     recalled AS (SELECT {_KEY}, delivery_id FROM origin LEFT JOIN newest USING ({_KEY})
+                  WHERE came_from NOT IN (SELECT delivery_id FROM complete)
+                    AND ({_KEY}) IN (SELECT ({_KEY}) FROM lake_results))
+SELECT {_CONTENT}, 'restored' AS outcome FROM delivered_results SEMI JOIN recalled USING ({_KEY}, delivery_id)
+UNION ALL
+SELECT {_CONTENT}, CASE WHEN ({_KEY}) IN (SELECT ({_KEY}) FROM recalled) THEN 'suspect' END
+FROM lake_results WHERE ({_KEY}) NOT IN (SELECT ({_KEY}) FROM recalled WHERE delivery_id IS NOT NULL)"""

@@ -16,6 +16,7 @@ from pitwall.operators import deliveries
 from pitwall.plans import lake, refresh, upkeep
 from pitwall.schemas import KEY
 from pitwall.sources import flat
+from pitwall.sources.tables import Tables
 
 UTC = dt.timezone.utc
 FIELDS = schemas.struct(schemas.KEY_FIELDS + schemas.PAYLOAD_FIELDS + schemas.ADDED_FIELDS
@@ -295,3 +296,17 @@ def test_an_older_staged_copy_never_undoes_a_correction(spark, work):
     assert [tuple(r) for r in replaced.collect()] == [A]
     lake.publish(staged, store, f"{work}/status")
     assert content(store, A) == [("x", 9.0)] and content(store, B) == [("y", 1.0)]
+
+
+def test_a_second_recall_replaces_nothing(spark, odd, tmp_path):
+    t = Tables(spark, odd)
+    store = lake.SessionStore(spark, f"{tmp_path}/lake")
+    store.write(t.lake_results)
+    first = upkeep.recall_deliveries(store, t.publish_log, t.deliveries, t.delivered_results, f"{tmp_path}/1", f"{tmp_path}/log-1")
+    restored = first.where("delivery_id IS NOT NULL").count()
+    assert restored
+    log = t.publish_log.unionByName(spark.read.parquet(f"{tmp_path}/log-1"))
+    assert log.count() == t.publish_log.count() + restored
+    second = upkeep.recall_deliveries(store, log, t.deliveries, t.delivered_results, f"{tmp_path}/2", f"{tmp_path}/log-2")
+    assert second.where("delivery_id IS NOT NULL").isEmpty()
+    assert second.count() == first.count() - restored
