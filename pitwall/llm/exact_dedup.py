@@ -1,8 +1,8 @@
 """Exact duplicate texts, found by merging runs of digests in a tree.
 
-Every input partition turns its texts into one run: a row per distinct digest with the
+Every input partition turns its texts into one sorted run: a row per distinct digest with the
 identifier to keep and the number of copies. Runs then meet in rounds; in each round
-``FAN_IN`` neighbouring runs are merged into one, which again holds one row per digest.
+``FAN_IN`` neighbouring runs are merged into one, which again holds one row per digest in order.
 A text with very many copies therefore shrinks to one row per run before it travels,
 and no task ever sees more than ``FAN_IN`` rows of it. The answer goes back down the same way:
 first to the runs, then to the documents of each run.
@@ -54,16 +54,22 @@ def digest_runs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
+def merged(rows: DataFrame, keep: str, size: Column) -> DataFrame:
+    """One row per run and key: the largest ``keep`` and the sum of ``size``.
+
+    The largest id is found as a struct, which Spark aggregates by sorting: each task sorts what it has by run and key,
+    joins equal neighbours, and the receiving task merges the sorted rows the same way. No task needs a hash table.
+    """
+    return rows.groupBy("run", *KEY).agg(F.max(F.struct(keep)).alias("best"), F.sum(size).alias("group_size")).select(
+        "run", *KEY, F.col("best")[keep].alias("keep_id"), "group_size")
+
+
 def merge_runs(runs: DataFrame) -> DataFrame:
     """Merge rows ``(run, key, keep_id, group_size)`` until a single run is left."""
     width = RUNS
     while width > 1:
         width //= FAN_IN
-        runs = (
-            runs.withColumn("run", F.expr(f"run div {FAN_IN}"))
-            .groupBy("run", *KEY)
-            .agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
-        )
+        runs = merged(runs.withColumn("run", F.expr(f"run div {FAN_IN}")), "keep_id", F.col("group_size"))
     return runs.drop("run")
 
 
@@ -79,7 +85,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     copy has one. An empty table gives an empty result; other columns are ignored.
     """
     rows = stored(digest_runs(docs, id_col, text_col), "digest-runs")
-    lowest = rows.groupBy("run", *KEY).agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+    lowest = merged(rows, "id", F.lit(1))
     answers = lowest.select("run", *KEY).join(merge_runs(lowest), KEY)
     return rows.join(answers, ["run", *KEY]).select(
         F.col("id").alias(id_col),
