@@ -402,3 +402,24 @@ def test_ranks_file_with_blank_line(tmp_path):
     file = tmp_path / "ranks"
     file.write_bytes(base64.b64encode(b"ab") + b" 7\n\n")
     assert byte_bpe.read_ranks(str(file)) == {b"ab": 7}
+
+
+def test_a_large_group_of_vectors_is_compared_block_by_block(spark):
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(3, 16))
+    vectors = centres[rng.integers(0, 3, 400)] + rng.normal(size=(400, 16)) * 0.09
+    vectors[:5] = vectors[5]  # copies of one vector
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    wanted = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    rows = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    whole = by_id(embedding_dedup.near_duplicate_vectors(rows), "vec_id")
+    blocks = by_id(embedding_dedup.near_duplicate_vectors(rows, block=16), "vec_id")
+    assert blocks == whole
+    found = np.array([r.n_links for r in blocks])
+    assert (found <= wanted).all() and found.sum() >= 0.9 * wanted.sum() > 1000
+
+
+def test_runs_of_digests_are_merged_in_order(docs):
+    runs = exact_dedup.digest_runs(docs, "doc_id", "text").withColumnRenamed("id", "keep_id").withColumn("group_size", F.lit(1))
+    plan = exact_dedup.merge_runs(runs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" in plan and "HashAggregate" not in plan
