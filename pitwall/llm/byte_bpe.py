@@ -43,7 +43,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 def _pack(numbers: np.ndarray) -> bytes:
     """Numbers below 2^32, compressed byte by byte of equal weight."""
     planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
-    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True) if len(numbers) else b""
+    return pa.Codec("zstd", compression_level=9).compress(planes.tobytes(), asbytes=True) if len(numbers) else b""
 
 
 def _unpack(packed: bytes, n: int) -> np.ndarray:
@@ -53,11 +53,18 @@ def _unpack(packed: bytes, n: int) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(4, n).T).view("<u4")[:, 0]
 
 
+def _places(order: np.ndarray) -> np.ndarray:
+    """Where each number stands in ``order``."""
+    places = np.zeros(len(order), np.uint32)
+    places[order] = np.arange(len(order))
+    return places
+
+
 def _split_blocks(docs: DataFrame, n_parts: int) -> DataFrame:
     """Blocks of texts: their ids, words per text, packed positions, and distinct words by the part they hash to.
 
-    Positions number the words by first appearance, so common words have small numbers, which pack well; ``places``
-    says where each number stands in the lists of words.
+    Positions number the words from the most common one in the block, so most numbers are small and pack well. A part's
+    list keeps that order, so ``homes``, the part of each number, says where it stands in the lists.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,11 +81,12 @@ def _split_blocks(docs: DataFrame, n_parts: int) -> DataFrame:
                     words = find(part.data[start:end].tobytes().decode())
                     lengths.append(len(words))
                     numbers.append(np.fromiter((index.setdefault(w, len(index)) for w in words), np.uint32, len(words)))
+                appeared = np.concatenate([*numbers, np.zeros(0, np.uint32)])
+                common = np.argsort(-np.bincount(appeared, minlength=len(index)), kind="stable")
                 words = [w.encode() for w in index]
+                words = [words[k] for k in common.tolist()]
                 home = np.fromiter((zlib.crc32(w) % n_parts for w in words), np.int64, len(words))
                 order = np.argsort(home, kind="stable")
-                place = np.zeros(len(words), np.uint32)
-                place[order] = np.arange(len(words))
                 cuts = np.searchsorted(home[order], np.arange(n_parts + 1)).tolist()
                 words = [words[k] for k in order.tolist()]
                 lists = [zlib.compress(BETWEEN.join(words[a:b])) if b > a else b"" for a, b in zip(cuts, cuts[1:])]
@@ -88,17 +96,17 @@ def _split_blocks(docs: DataFrame, n_parts: int) -> DataFrame:
                         pa.array([block]),
                         pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), own),
                         pa.array([lengths], pa.list_(pa.int32())),
-                        pa.array([_pack(np.concatenate([*numbers, np.zeros(0, np.uint32)]))], pa.binary()),
-                        pa.array([_pack(place)], pa.binary()),
+                        pa.array([_pack(_places(common)[appeared])], pa.binary()),
+                        pa.array([_pack(home)], pa.binary()),
                         pa.array([lists], pa.list_(pa.binary())),
                     ],
-                    ["block", "ids", "lengths", "positions", "places", "words"],
+                    ["block", "ids", "lengths", "positions", "homes", "words"],
                 )
                 block += 1
 
     id_type = docs.schema["id"].dataType.simpleString()
     return docs.mapInArrow(
-        split, f"block long, ids array<{id_type}>, lengths array<int>, positions binary, places binary, words array<binary>"
+        split, f"block long, ids array<{id_type}>, lengths array<int>, positions binary, homes binary, words array<binary>"
     )
 
 
@@ -145,7 +153,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
         texts, encoded = group[0], group[1:]
         counts = np.array(texts["lengths"], np.int64)
         sizes = [_unpack(x["sizes"], x["n_words"]) for x in encoded]
-        places = _unpack(texts["places"], sum(map(len, sizes)))
+        places = _places(np.argsort(_unpack(texts["homes"], sum(map(len, sizes))), kind="stable"))
         positions = places[_unpack(texts["packed"], int(counts.sum()))]
         tokens = [_unpack(x["packed"], int(n.sum())) for x, n in zip(encoded, sizes, strict=True)]
         offsets = np.zeros(sum(map(len, sizes)) + 1, np.int64)
@@ -166,7 +174,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     returned = words.repartition(n_parts, "part").mapInArrow(
         encode_words, "block long, part int, n_words int, sizes binary, packed binary"
     )
-    texts = blocks.select("block", F.lit(-1).alias("part"), F.col("positions").alias("packed"), "places", "ids", "lengths")
+    texts = blocks.select("block", F.lit(-1).alias("part"), F.col("positions").alias("packed"), "homes", "ids", "lengths")
     together = texts.unionByName(returned, allowMissingColumns=True)
     encoded = together.groupBy("block").applyInArrow(assemble, f"id {id_type}, tokens array<int>")
     return encoded.withColumnRenamed("id", id_col)
