@@ -310,3 +310,24 @@ def test_a_second_recall_replaces_nothing(spark, odd, tmp_path):
     second = upkeep.recall_deliveries(store, log, t.deliveries, t.delivered_results, f"{tmp_path}/2", f"{tmp_path}/log-2")
     assert second.where("delivery_id IS NOT NULL").isEmpty()
     assert second.count() == first.count() - restored
+
+
+class RefuseRoundsInTasks(lake.SessionTarget):
+    def write(self, table):
+        for number in table.column("round_no").to_pylist():
+            if number % 3 == 0:
+                raise ValueError(f"round {number} is locked")
+
+
+def test_many_refused_sessions_take_few_spark_jobs(spark, work):
+    """Sixty made-up sessions, of which a target in tasks refuses twenty, each with its own message."""
+    staged = union(*[rows(spark, (1, 2021, 1, "R"), ["a", "a"])]).drop("round_no").crossJoin(
+        spark.range(1, 61).select(F.col("id").cast("int").alias("round_no")))
+    store = lake.lake_store(spark, f"{work}/lake")
+    result = lake.publish(staged, store, f"{work}/status", RefuseRoundsInTasks())
+    for r in result.status.collect():
+        refused = r["round_no"] % 3 == 0
+        assert r["ok"] != refused and r["error"] == (f"round {r['round_no']} is locked" if refused else None)
+        assert r["attempts"] >= 2
+    assert store.read().count() == 80
+    assert len(result.log.stored) < 10
