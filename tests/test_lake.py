@@ -331,3 +331,23 @@ def test_many_refused_sessions_take_few_spark_jobs(spark, work):
         assert r["attempts"] >= 2
     assert store.read().count() == 80
     assert len(result.log.stored) < 10
+
+
+def test_a_session_is_one_file_in_a_folder_named_by_its_key(spark, work):
+    """The session type is made up, with characters that folder names hold as codes."""
+    odd = (1, 2021, 4, "Å 1/2=50%")
+    store = lake.SessionStore(spark, f"{work}/lake")
+    store.write(union(rows(spark, A, ["a", "b"]), rows(spark, odd, ["c"])))
+    store.write(union(rows(spark, odd, ["d", "d"])))
+    assert content(store, A) == [("a", 1.0), ("b", 1.0)] and content(store, odd) == [("d", 1.0), ("d", 1.0)]
+    files = [os.path.join(at, f) for at, _, names in os.walk(f"{work}/lake") for f in names if f.endswith(".parquet")]
+    assert sorted(f.removeprefix(f"{work}/lake/series_id=1/season=2021/") for f in files) == [
+        "round_no=1/mode_code=R/sessions.parquet", "round_no=4/mode_code=Å 1%2F2%3D50%25/sessions.parquet"]
+
+
+def test_a_store_in_the_layout_of_sparks_writer_is_continued(spark, work):
+    held = lake.to_stored(union(rows(spark, A, ["x", "y"]), rows(spark, B, ["z"])))
+    held.write.partitionBy(*KEY).parquet(f"{work}/lake")
+    store = lake.SessionStore(spark, f"{work}/lake")
+    store.write(rows(spark, A, ["new"]))
+    assert content(store, A) == [("new", 1.0)] and content(store, B) == [("z", 1.0)]
