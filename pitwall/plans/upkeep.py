@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators import enrich, quality
 from pitwall.plans import collect
-from pitwall.plans.store import SessionStore, to_stored
+from pitwall.plans.store import BatchStore, SessionStore, to_stored
 from pitwall.schemas import KEY, PAYLOAD, RESULT_COLUMNS
 
 
@@ -38,7 +38,7 @@ def scheduled_seasons(sessions: DataFrame) -> range:
     return range(0) if ends["first"] is None else range(ends["first"], ends["last"] + 1)
 
 
-def correct_lake(lake: SessionStore, results: DataFrame, sessions: DataFrame, events: DataFrame, report_path: str,
+def correct_lake(lake: SessionStore | BatchStore, results: DataFrame, sessions: DataFrame, events: DataFrame, report_path: str,
                  as_of: dt.datetime | None = None) -> DataFrame:
     """Replace, whole, the lake's sessions whose results the source has changed since; return their keys.
 
@@ -63,7 +63,7 @@ def complete_deliveries(deliveries: DataFrame, delivered: DataFrame) -> DataFram
     return held.select("delivery_id", "fetched_at")
 
 
-def recall_deliveries(lake: SessionStore, log: DataFrame, deliveries: DataFrame, delivered: DataFrame, report_path: str,
+def recall_deliveries(lake: SessionStore | BatchStore, log: DataFrame, deliveries: DataFrame, delivered: DataFrame, report_path: str,
                       log_path: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Replace, whole, the lake's sessions that came from an incomplete delivery by their newest complete copy.
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall import schemas
+from pitwall import jobs, schemas
 from pitwall.operators import deliveries
 from pitwall.plans import lake, refresh, upkeep
 from pitwall.schemas import KEY
@@ -351,3 +351,37 @@ def test_a_store_in_the_layout_of_sparks_writer_is_continued(spark, work):
     store = lake.SessionStore(spark, f"{work}/lake")
     store.write(rows(spark, A, ["new"]))
     assert content(store, A) == [("new", 1.0)] and content(store, B) == [("z", 1.0)]
+
+
+def test_a_batch_holds_only_the_sessions_of_its_write(spark, work):
+    store = lake.BatchStore(spark, f"{work}/lake")
+    store.write(union(rows(spark, A, ["x", "y", "z"]), rows(spark, B, ["p", "p"])))
+    before = store.read()
+    store.write(rows(spark, A, ["w"], points=2.0))
+    assert content(store, A) == [("w", 2.0)] and content(store, B) == [("p", 1.0), ("p", 1.0)]
+    assert before.count() == 5
+    assert spark.read.parquet(f"{work}/lake/batch=000000002").count() == 1
+    store.write(rows(spark, A, ["w"]).limit(0))
+    assert content(store, A) == [("w", 2.0)]
+
+
+def test_a_stopped_batch_changes_nothing_and_merged_ones_are_not_read(spark, work):
+    """The third batch is made up to be as a stopped run leaves it."""
+    store = lake.BatchStore(spark, f"{work}/lake")
+    store.write(union(rows(spark, A, ["x"]), rows(spark, B, ["p"])))
+    store.write(rows(spark, A, ["y"]))
+    lake.to_stored(rows(spark, B, ["half"])).write.parquet(f"{work}/lake/batch=000000003")
+    os.rename(f"{work}/lake/batch=000000003/_SUCCESS", f"{work}/taken")
+    assert content(store, A) == [("y", 1.0)] and content(store, B) == [("p", 1.0)]
+    store._MERGED_AFTER = 2
+    store.write(rows(spark, C, ["c"]))
+    assert [content(store, s) for s in (A, B, C)] == [[("y", 1.0)], [("p", 1.0)], [("c", 1.0)]]
+    assert len(store.retired()) == 3
+
+
+def test_corrections_and_recalls_need_no_file_per_session(spark, odd, tmp_path):
+    sessions = Tables(spark, odd).lake_results.select(*KEY).distinct().count()
+    for job in (jobs.lake_correction_run,):
+        job(spark, odd, work=f"{tmp_path}/{job.__name__}")
+        files = [f for _, _, names in os.walk(f"{tmp_path}/{job.__name__}/lake") for f in names if f.endswith(".parquet")]
+        assert len(files) < sessions / 2
