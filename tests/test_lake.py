@@ -381,7 +381,7 @@ def test_a_stopped_batch_changes_nothing_and_merged_ones_are_not_read(spark, wor
 
 def test_corrections_and_recalls_need_no_file_per_session(spark, odd, tmp_path):
     sessions = Tables(spark, odd).lake_results.select(*KEY).distinct().count()
-    for job in (jobs.lake_correction_run,):
+    for job in (jobs.lake_correction_run, jobs.lake_delivery_recall):
         job(spark, odd, work=f"{tmp_path}/{job.__name__}")
         files = [f for _, _, names in os.walk(f"{tmp_path}/{job.__name__}/lake") for f in names if f.endswith(".parquet")]
         assert len(files) < sessions / 2
