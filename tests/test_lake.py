@@ -331,6 +331,7 @@ def test_many_refused_sessions_take_few_spark_jobs(spark, work):
         assert r["attempts"] >= 2
     assert store.read().count() == 80
     assert len(result.log.stored) < 10
+    assert len(result.log.stored) == 1  # all attempts after the first
 
 
 def test_a_session_is_one_file_in_a_folder_named_by_its_key(spark, work):
