@@ -223,6 +223,18 @@ def test_cleared_copies_leave_the_staging_files(spark, work):
     assert later.copies().count() == 0 and len(later.retired()) == 1
 
 
+def test_many_deliveries_share_staging_files(spark, work):
+    """Thirty made-up deliveries of one session; the copy of delivery 7 is staged again."""
+    area = lake.StagingArea(spark, f"{work}/staging", lake.DELIVERY_GRAIN)
+    copies = rows(spark, A, ["a", "b"]).drop("delivery_id").crossJoin(spark.range(1, 31).withColumnRenamed("id", "delivery_id"))
+    area.stage(copies)
+    area.stage(rows(spark, A, ["again"], (7, None)))
+    assert area.copies().count() == 59
+    assert [r["driver_id"] for r in area.copies().where("delivery_id = 7").collect()] == ["again"]
+    files = [f for _, _, names in os.walk(f"{work}/staging") for f in names if f.endswith(".parquet")]
+    assert len(files) < 10
+
+
 def test_a_batch_reads_the_landing_rows_once(spark, work):
     """A counter in the rows' way tells how often they are read."""
     read = spark.sparkContext.accumulator(0)
