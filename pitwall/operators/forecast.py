@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -118,26 +121,46 @@ def win_chances(features: DataFrame, weights: DataFrame) -> DataFrame:
 
 # --- titles --------------------------------------------------------------------
 
-def play_out(scores: np.ndarray, rounds_left: int, seed: int, played: int = PLAYED) -> np.ndarray:
-    """Each driver's expected share of the title when every round left repeats a past one, drawn at random.
+@lru_cache(maxsize=64)
+def rounds_repeated(past: int, rounds_left: int, played: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often the rounds left can repeat each past one, and each outcome's chance.
 
-    ``scores`` has a row per past round and a column per driver. Equal totals share a title.
+    Holds all outcomes if there are at most ``played``, else as many drawn at random. Every season with as many rounds
+    shares them.
     """
-    past = len(scores)
-    if rounds_left == 0 or past == 1:
-        times = np.full((1, past), 1 + rounds_left / past)
+    outcomes = math.comb(past + rounds_left - 1, rounds_left)
+    if outcomes <= played:
+        bars = np.array(list(combinations(range(past + rounds_left - 1), past - 1)), int).reshape(outcomes, past - 1)
+        times = np.diff(bars, axis=1, prepend=-1, append=past + rounds_left - 1) - 1
+        log_factorial = np.append(0.0, np.cumsum(np.log(np.arange(1, rounds_left + 1))))
+        chances = np.exp(log_factorial[rounds_left] - log_factorial[times].sum(axis=1) - rounds_left * np.log(past))
     else:
-        times = 1 + np.random.default_rng(seed).multinomial(rounds_left, np.full(past, 1 / past), size=played)
-    totals = np.round(times @ scores, 6)
-    best = totals == totals.max(axis=1, keepdims=True)
-    return (best / best.sum(axis=1, keepdims=True)).mean(axis=0)
+        draws = np.random.default_rng(zlib.crc32(f"{past} {rounds_left}".encode()))
+        times, chances = draws.multinomial(rounds_left, np.full(past, 1 / past), size=played), np.ones(played)
+    return times.astype(np.min_scalar_type(rounds_left)), chances / chances.sum()
+
+
+def play_out(scores: np.ndarray, rounds_left: int, played: int = PLAYED) -> np.ndarray:
+    """Each driver's expected share of the title when every round left repeats a past one, each equally likely.
+
+    ``scores`` has a row per past round and a column per driver. Equal totals share a title.
+    """
+    behind = scores[:, [scores.sum(axis=0).argmax()]] - scores
+    chasing = behind.sum(axis=0) + rounds_left * behind.min(axis=0) < 1e-5  # all others can't catch the leader any more
+    odds = chasing.astype(float)
+    if chasing.sum() > 1:
+        times, chances = rounds_repeated(len(scores), rounds_left, played)
+        totals = np.round((1.0 + times) @ scores[:, chasing], 6)
+        best = totals == totals.max(axis=1, keepdims=True)
+        odds[chasing] = (chances / best.sum(axis=1)) @ best
+    return odds
 
 
 def title_odds(lake: DataFrame, sessions: DataFrame, played: int = PLAYED) -> DataFrame:
     """After every round of a season, each driver's points, the rounds left and the chance of the title.
 
     One task plays out a season from its drivers' points per round, which the calendar bounds. The draws depend only on
-    the season and the round, so a run that is repeated gives the same chances.
+    the numbers of rounds past and left, so a run that is repeated gives the same chances.
     """
     points = lake.select(*KEY, "driver_id", "points").distinct().groupBy(*RACE, "driver_id").agg(
         F.sum(F.coalesce("points", F.lit(0.0))).alias("points"))
@@ -155,7 +178,7 @@ def title_odds(lake: DataFrame, sessions: DataFrame, played: int = PLAYED) -> Da
             left = 0 if scheduled is None else int((np.asarray(scheduled) > round_no).sum())
             took_part = seen[at]
             past = scores[: at + 1, took_part]
-            odds = play_out(past, left, zlib.crc32(f"{series_id} {year} {round_no}".encode()), played)
+            odds = play_out(past, left, played)
             parts.append(pd.DataFrame({
                 "series_id": series_id, "season": year, "round_no": round_no, "driver_id": table.columns[took_part],
                 "points": past.sum(axis=0), "rounds_left": left, "title_odds": odds}))

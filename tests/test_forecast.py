@@ -79,6 +79,14 @@ def test_title_odds_against_all_possible_seasons(spark):
     assert found[2, "b"].points == 11
 
 
+def test_few_possible_seasons_are_all_played():
+    """Two drivers who each won one of two rounds; three are left, so a has the most wins in half of all outcomes."""
+    odds = forecast.play_out(np.array([[1.0, 0.0], [0.0, 1.0]]), 3)
+    assert odds == pytest.approx([0.5, 0.5], abs=1e-12)
+    times, chances = forecast.rounds_repeated(2, 3, 100)
+    assert times.tolist() == [[0, 3], [1, 2], [2, 1], [3, 0]] and chances == pytest.approx([1 / 8, 3 / 8, 3 / 8, 1 / 8])
+
+
 def test_strength_minimises_the_squares(spark, odd):
     rows = Tables(spark, odd).lake_results.where("mode_code = 'R' AND position IS NOT NULL AND team_id IS NOT NULL").select(
         *forecast.RACE, "driver_id", "team_id", "position").distinct().toPandas()
