@@ -125,6 +125,15 @@ def test_backlog_second_call_is_empty(spark, work):
     assert lake.publish_backlog(staged, store, f"{work}/backlog2").count() == 0
 
 
+def test_sessions_are_summed_up_from_their_newest_batch(spark, work):
+    store = lake.BatchStore(spark, f"{work}/lake")
+    assert store.per_session([F.count(F.lit(1)).alias("n")]).count() == 0
+    store.write(union(rows(spark, A, ["a", "b"]), rows(spark, B, ["c"])))
+    store.write(rows(spark, A, ["d"], points=5.0))
+    found = store.per_session([F.count(F.lit(1)).alias("n"), F.sum("points").alias("points")])
+    assert {(tuple(r[c] for c in KEY), r["n"], r["points"]) for r in found.collect()} == {(A, 1, 5.0), (B, 1, 1.0)}
+
+
 def test_null_keys_are_never_stored(spark, work):
     store = lake.SessionStore(spark, f"{work}/lake")
     bad = rows(spark, (1, None, 3, "R"), ["a"])
