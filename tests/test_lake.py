@@ -125,6 +125,22 @@ def test_backlog_second_call_is_empty(spark, work):
     assert lake.publish_backlog(staged, store, f"{work}/backlog2").count() == 0
 
 
+def test_a_backlog_reads_the_staged_rows_once(spark, work):
+    """A counter in the rows' way tells how often they are read."""
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    staged = union(rows(spark, A, ["a", "b"]), rows(spark, B, ["c"]))
+    store = lake.BatchStore(spark, f"{work}/lake")
+    assert lake.publish_backlog(staged.mapInArrow(count, staged.schema), store, f"{work}/backlog").count() == 2
+    assert store.read().count() == 3
+    assert read.value == 3
+
+
 def test_sessions_are_summed_up_from_their_newest_batch(spark, work):
     store = lake.BatchStore(spark, f"{work}/lake")
     assert store.per_session([F.count(F.lit(1)).alias("n")]).count() == 0
