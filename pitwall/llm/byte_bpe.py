@@ -33,6 +33,9 @@ BETWEEN = b"\xff"
 #: Distinct words whose ids a task remembers at once.
 REMEMBERED = 500_000
 
+#: Words of a block that are put in place at once; each such piece of the result travels for itself.
+PLACED = 1 << 19
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Tokens and their ids from a file with a base64 token and its id per line."""
@@ -154,18 +157,24 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
         counts = np.array(texts["lengths"], np.int64)
         sizes = [_unpack(x["sizes"], x["n_words"]) for x in encoded]
         places = _places(np.argsort(_unpack(texts["homes"], sum(map(len, sizes))), kind="stable"))
-        positions = places[_unpack(texts["packed"], int(counts.sum()))]
+        positions = _unpack(texts["packed"], int(counts.sum()))
         tokens = [_unpack(x["packed"], int(n.sum())) for x, n in zip(encoded, sizes, strict=True)]
         offsets = np.zeros(sum(map(len, sizes)) + 1, np.int64)
         np.cumsum(np.concatenate([*sizes, np.zeros(0, np.uint32)]), out=offsets[1:])
         table = pa.LargeListArray.from_arrays(
             pa.array(offsets), pa.array(np.concatenate([*tokens, np.zeros(0, np.uint32)]).astype(np.int32))
         )
-        placed = table.take(pa.array(positions))
         ends = np.concatenate([[0], np.cumsum(counts)])
-        cuts = placed.offsets.to_numpy()[ends].astype(np.int32)
-        own = pa.array(texts["ids"], output.field("id").type)
-        return pa.Table.from_arrays([own, pa.ListArray.from_arrays(pa.array(cuts), placed.values)], schema=output)
+        own, pieces, first = pa.array(texts["ids"], output.field("id").type), [], 0
+        while first < len(own):
+            last = max(first + 1, int(np.searchsorted(ends, ends[first] + PLACED, "right")) - 1)
+            last = min(last, len(own))
+            placed = table.take(pa.array(places[positions[ends[first] : ends[last]]]))
+            cuts = placed.offsets.to_numpy()[ends[first : last + 1] - ends[first]].astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(cuts), placed.values)
+            pieces.append(pa.RecordBatch.from_arrays([own.slice(first, last - first), lists], schema=output))
+            first = last
+        return pa.Table.from_batches(pieces, schema=output)
 
     from pyspark.sql.pandas.types import to_arrow_schema
 
