@@ -371,6 +371,22 @@ def test_many_refused_sessions_take_few_spark_jobs(spark, work):
     assert len(result.log.stored) == 1  # all attempts after the first
 
 
+def test_rows_are_stored_without_an_exchange(spark, work):
+    """Thirty partitions of one made-up session each: the tasks that hold them write them."""
+    tasks = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        tasks.add(1)
+        yield from batches
+
+    staged = rows(spark, A, ["a"]).drop("round_no").crossJoin(spark.range(1, 31).select(F.col("id").cast("int").alias("round_no")))
+    store = lake.BatchStore(spark, f"{work}/lake")
+    store.write(staged.repartition(3, "round_no").mapInArrow(count, staged.schema))
+    files = [f for _, _, names in os.walk(f"{work}/lake") for f in names if f.endswith(".parquet")]
+    assert tasks.value == len(files) == 3
+    assert store.read().count() == 30
+
+
 def test_a_session_is_one_file_in_a_folder_named_by_its_key(spark, work):
     """The session type is made up, with characters that folder names hold as codes."""
     odd = (1, 2021, 4, "Å 1/2=50%")
