@@ -371,6 +371,14 @@ def test_many_refused_sessions_take_few_spark_jobs(spark, work):
     assert len(result.log.stored) == 1  # all attempts after the first
 
 
+def test_a_refused_write_is_no_failed_task(spark, work):
+    """Spark repeats failed tasks; two made-up sessions, one of them refused."""
+    staged = union(rows(spark, A, ["a", "a"]), rows(spark, C, ["c"]))
+    log, taken = lake.transfer_in_tasks(staged, RefuseRoundsInTasks(), f"{work}/parts")
+    assert log.attempts == [(0, 0, False, "round 3 is locked")]
+    assert [r["driver_id"] for r in taken.collect()] == ["a", "a"]
+
+
 def test_rows_are_stored_without_an_exchange(spark, work):
     """Thirty partitions of one made-up session each: the tasks that hold them write them."""
     tasks = spark.sparkContext.accumulator(0)
