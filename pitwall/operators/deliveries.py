@@ -39,9 +39,16 @@ def newest_copy_ids(copy_rows: DataFrame) -> DataFrame:
         *KEY, "c.delivery_id", "c.fetched_at", "c.n_rows", "n_copies")
 
 
-def newest_copies(delivered: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The rows of each session's newest copy, repeats kept, with delivery_id and fetched_at."""
+def newest_copies(delivered: DataFrame, deliveries: DataFrame, chosen_path: str | None = None) -> DataFrame:
+    """The rows of each session's newest copy, repeats kept, with delivery_id and fetched_at.
+
+    With ``chosen_path`` the choice, a short row per session, is first stored there. Its size is known then before the
+    delivered rows are read, so these aren't exchanged between tasks as long as the choice is small.
+    """
     chosen = newest_copy_ids(copies(delivered, deliveries)).select(*KEY, "delivery_id", "fetched_at")
+    if chosen_path:
+        chosen.write.parquet(chosen_path)
+        chosen = delivered.sparkSession.read.schema(chosen.schema).parquet(chosen_path)
     return delivered.join(chosen, [*KEY, "delivery_id"], "inner")
 
 
